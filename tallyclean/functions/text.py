@@ -24,13 +24,20 @@ def title_case(c: Column | str) -> Column:
     """Lowercase, then uppercase every letter or digit that starts the value or follows a
     character that is neither ('same-day' -> 'Same-Day', "o'neil" -> "O'Neil").
 
-    Spark's ``initcap`` only breaks words at white space, so the value is split into runs
-    of word and non-word characters and the first character of each run is uppercased.
+    Spark's ``initcap`` only starts words after a space, so values made of ASCII letters,
+    digits, spaces and hyphens take a fast path: a space is put after each hyphen for
+    ``initcap`` and taken out again. Anything else is split into runs of word and non-word
+    characters and the first character of each run is uppercased.
     """
     lowered = F.lower(_col(c))
+    simple = F.replace(F.initcap(F.replace(lowered, F.lit("-"), F.lit("- "))), F.lit("- "), F.lit("-"))
     runs = F.regexp_extract_all(lowered, F.lit(_WORD_OR_GAP), 0)
     capped = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.substring(r, 2, 1 << 30)))
-    return F.when(lowered.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(capped, ""))
+    return (
+        F.when(lowered.isNull(), F.lit(None).cast("string"))
+        .when(lowered.rlike(r"^[a-z0-9 -]*\z"), simple)
+        .otherwise(F.array_join(capped, ""))
+    )
 
 
 def normalize_label(c: Column | str) -> Column:

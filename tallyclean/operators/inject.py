@@ -138,35 +138,38 @@ def _candidates(canonical: DataFrame, plan: tuple[Defect, ...], seed: int) -> Da
     return ranked.where((F.col("_rank") <= cap) & (F.col("_rank") <= limit_col))
 
 
+# Exact draws gather their picks on the driver; beyond this many, use corrupt_by_rate.
+MAX_EXACT_PICKS = 1_000_000
+
+
 def draw_picks(canonical: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED) -> DataFrame:
-    """(row_id, kind) for every pick of the plan; fails the job when a kind has fewer
-    eligible rows than its count. The result holds at most the plan's total count."""
-    cands = _candidates(canonical, plan, seed)
-    by_kind = {d.kind: d for d in plan}
+    """(row_id, kind) for every pick of the plan, from one scan of ``canonical``.
+
+    Only the per-kind top candidates (at most the plan's total count plus the negated
+    over-draw) reach the driver, where the currency draw drops rows just negated and the
+    counts are checked: too few eligible rows for any kind raises ``ValueError``.
+    """
+    limit_total = sum(d.count for d in plan) + sum(d.count for d in plan if d.action == "negate")
+    if limit_total > MAX_EXACT_PICKS:
+        raise ValueError(f"{limit_total} exact picks requested; use corrupt_by_rate for draws this large")
+    rows = _candidates(canonical, plan, seed).select(KEY, "kind", "h").collect()
+    by_kind: dict[str, list[tuple[int, int]]] = {d.kind: [] for d in plan}
+    for r in rows:
+        by_kind[r["kind"]].append((r["h"], r[KEY]))
     negate_kinds = {d.column: d.kind for d in plan if d.action == "negate"}
-    parts = []
+    picks: list[tuple[int, str]] = []
+    chosen: dict[str, set[int]] = {}
     for d in plan:
-        mine = cands.where(F.col("kind") == d.kind)
+        ranked = [key for _, key in sorted(by_kind[d.kind])]
         if d.action == "currency" and d.column in negate_kinds:
-            negated = cands.where(F.col("kind") == negate_kinds[d.column]).select(KEY)
-            mine = mine.join(negated, KEY, "left_anti")
-            w = Window.partitionBy("kind").orderBy("h", KEY)
-            mine = mine.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= d.count)
-        parts.append(mine.select(KEY, "kind"))
-    picks = parts[0]
-    for p in parts[1:]:
-        picks = picks.unionByName(p)
-    wanted = canonical.sparkSession.createDataFrame(
-        [(d.kind, d.count) for d in by_kind.values()], "kind string, wanted long"
-    )
-    counted = wanted.join(picks, "kind", "left").withColumn(
-        "_got", F.count(F.col(KEY)).over(Window.partitionBy("kind"))
-    )
-    checked = fail_when(
-        counted, F.col("_got") < F.col("wanted"),
-        F.concat(F.lit("too few eligible rows for defect "), F.col("kind")),
-    )
-    return checked.where(F.col(KEY).isNotNull()).select(KEY, "kind")
+            negated = chosen.get(negate_kinds[d.column], set())
+            ranked = [key for key in ranked if key not in negated]
+        taken = ranked[: d.count]
+        if len(taken) < d.count:
+            raise ValueError(f"defect {d.kind!r}: {len(taken)} eligible rows, {d.count} requested")
+        chosen[d.kind] = set(taken)
+        picks.extend((key, d.kind) for key in taken)
+    return canonical.sparkSession.createDataFrame(picks, f"{KEY} bigint, kind string")
 
 
 def _marker(seed: int, kind: str) -> Column:
@@ -211,39 +214,43 @@ def _damage(canonical: DataFrame, hit: dict[str, Column], plan: tuple[Defect, ..
     return out
 
 
-def corrupt(canonical: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED) -> DataFrame:
+def corrupt(canonical: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED,
+            picks: DataFrame | None = None) -> DataFrame:
     """The dirty table: canonical text rows with the plan's exact-count defects applied.
 
     The picks are at most the plan's total count, so broadcasting them is bounded.
     """
-    picks = draw_picks(canonical, plan, seed)
+    picks = draw_picks(canonical, plan, seed) if picks is None else picks
     kinds = picks.groupBy(KEY).agg(F.collect_set("kind").alias("_kinds"))
     joined = canonical.join(F.broadcast(kinds), KEY, "left")
     hit = {d.kind: F.coalesce(F.array_contains(F.col("_kinds"), d.kind), F.lit(False)) for d in plan}
     return _damage(joined, hit, plan, seed).select(*RAW_COLUMNS)
 
 
-def manifest(source: DataFrame, canonical: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN,
-             seed: int = SEED) -> DataFrame:
+def manifest(source: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED) -> DataFrame:
     """One row: seed, source and dirty row counts, number of kinds and of instances, and
-    the requested count per kind. Fails, like the injection, when a pick falls short."""
-    picks = draw_picks(canonical, plan, seed)
+    the requested count per kind (the draws themselves check that every count is met)."""
     dup = sum(d.count for d in plan if d.action == "duplicate")
-    total = sum(d.count for d in plan)
-    picked = picks.agg(F.count(F.lit(1)).alias("_picked"))
     by_type = F.create_map(*[x for d in plan for x in (F.lit(d.kind), F.lit(d.count).cast("bigint"))])
-    counted = source.agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(F.broadcast(picked))
-    checked = fail_when(counted, F.col("_picked") != total, F.lit("defect picks fell short of the plan"))
-    return checked.select(
+    return source.agg(F.count(F.lit(1)).alias("source_rows")).select(
         F.lit(seed).cast("bigint").alias("seed"),
         F.col("source_rows").cast("bigint").alias("source_rows"),
         (F.col("source_rows") + F.lit(dup)).cast("bigint").alias("dirty_rows"),
         F.lit(len(plan)).cast("bigint").alias("defect_types"),
-        F.lit(total).cast("bigint").alias("defect_instances"),
+        F.lit(sum(d.count for d in plan)).cast("bigint").alias("defect_instances"),
         by_type.alias("defects_by_type"),
     )
 
 
+def make_dirty(source: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED
+               ) -> tuple[DataFrame, DataFrame]:
+    """The dirty table and its manifest from the typed source, drawing the picks once
+    (which fails when any kind has too few eligible rows)."""
+    canonical = render_canonical_text(source)
+    picks = draw_picks(canonical, plan, seed)
+    return corrupt(canonical, plan, seed, picks), manifest(source, plan, seed)
+
+
 def _uniform(seed: int, kind: str) -> Column:
     """A uniform number in [0, 1) decided by seed, kind and row key alone."""
     return F.pmod(draw_hash(seed, f"rate/{kind}", F.col(KEY)), F.lit(1 << 53)) / float(1 << 53)

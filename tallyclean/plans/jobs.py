@@ -239,8 +239,8 @@ del _f, _n
 
 
 def corruption_manifest(spark: SparkSession, root: str) -> DataFrame:
-    source = source_table(spark, root)
-    return G.manifest(source, G.render_canonical_text(source))
+    """What the default injection plan asks for; fails when a draw falls short."""
+    return _dirty(spark, root)[1]
 
 
 def inject_defects_by_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -309,9 +309,7 @@ def clean_idempotence(spark: SparkSession, root: str) -> DataFrame:
 # ---- defect injection with outputs ---------------------------------------------------
 
 def _dirty(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    source = source_table(spark, root)
-    canonical = G.render_canonical_text(source)
-    return G.corrupt(canonical), G.manifest(source, canonical)
+    return G.make_dirty(source_table(spark, root))
 
 
 def make_dirty_table(spark: SparkSession, root: str) -> DataFrame:

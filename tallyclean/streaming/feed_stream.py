@@ -16,8 +16,9 @@ def parsed_stream(records: DataFrame, late: str = "30 days") -> DataFrame:
     (file_name, record_no) record are dropped, with state kept only until the arrival-time
     watermark passes ``late``.
     """
-    once = records.withWatermark("received_at", late).dropDuplicates(["file_name", "record_no", "received_at"])
-    return parse_records(once)
+    arrived = records.withColumn("_arrived", F.col("received_at").cast("timestamp"))
+    once = arrived.withWatermark("_arrived", late).dropDuplicates(["file_name", "record_no", "_arrived"])
+    return parse_records(once.drop("_arrived"))
 
 
 def start_feed_load(records: DataFrame, raw_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
