@@ -1,4 +1,9 @@
-"""Date parsing by shape. Each column accepts ISO dates and exactly one alternative."""
+"""Date parsing by shape. Each column accepts ISO dates and exactly one alternative.
+
+Every accepted shape is rearranged into ISO text and cast to a date, which is much
+cheaper than a pattern-based parser; the shape guard makes the cast exact, and with
+ANSI casts a well-shaped value that is no calendar date ('2024-02-30') fails the job.
+"""
 
 from __future__ import annotations
 
@@ -12,24 +17,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_by_shape(c: Column | str, shapes: list[tuple[str, str]]) -> Column:
-    """Trim, then parse with the format of the first matching shape; other text is null.
+def _iso(t: Column) -> Column:
+    return t
+
+
+def _month_first(t: Column) -> Column:
+    """MM/dd/yyyy as yyyy-MM-dd."""
+    return F.concat(F.substring(t, 7, 4), F.lit("-"), F.substring(t, 1, 2), F.lit("-"), F.substring(t, 4, 2))
+
+
+def _slashes(t: Column) -> Column:
+    """yyyy/MM/dd as yyyy-MM-dd."""
+    return F.translate(t, "/", "-")
+
 
-    A value of the right shape that is no calendar date fails the job (ANSI ``to_date``).
-    """
+def parse_by_shape(c: Column | str, shapes) -> Column:
+    """Trim, then read with the rearrangement of the first matching shape; other text is null."""
     t = F.trim(_col(c))
     out = None
-    for pattern, fmt in shapes:
-        parsed = F.to_date(t, fmt)
+    for pattern, to_iso in shapes:
+        parsed = to_iso(t).cast("date")
         out = F.when(t.rlike(pattern), parsed) if out is None else out.when(t.rlike(pattern), parsed)
     return out
 
 
 def parse_order_date(c: Column | str) -> Column:
     """Order dates: yyyy-MM-dd or MM/dd/yyyy."""
-    return parse_by_shape(c, [(ISO_DATE, "yyyy-MM-dd"), (MDY_DATE, "MM/dd/yyyy")])
+    return parse_by_shape(c, [(ISO_DATE, _iso), (MDY_DATE, _month_first)])
 
 
 def parse_ship_date(c: Column | str) -> Column:
     """Ship dates: yyyy-MM-dd or yyyy/MM/dd."""
-    return parse_by_shape(c, [(ISO_DATE, "yyyy-MM-dd"), (YMD_DATE, "yyyy/MM/dd")])
+    return parse_by_shape(c, [(ISO_DATE, _iso), (YMD_DATE, _slashes)])

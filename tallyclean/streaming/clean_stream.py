@@ -24,11 +24,15 @@ def _broken() -> Column:
 
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Each arriving raw row tested and repaired as the batch cleaning does, one row per
-    row_id (the first passing row kept; later ones dropped by the dedup state). A row
-    breaking a constraint fails its micro-batch before anything of it is committed."""
-    rows = C.clean_rows(raw)
-    guarded = fail_when(rows, _broken(), F.concat(F.lit("constraint broken by row_id "), F.col("row_id").cast("string")))
-    return guarded.dropDuplicates(["row_id"])
+    row_id (the first passing row kept; later ones dropped by the dedup state). A kept
+    row breaking a constraint fails its micro-batch before anything of it is committed.
+
+    Raw rows are hash-partitioned on row_id first: that is the exchange the dedup state
+    needs anyway, and it spreads the parsing over every partition.
+    """
+    rows = C.clean_rows(raw.repartition(F.col("row_id")))
+    kept = rows.dropDuplicates(["row_id"])
+    return fail_when(kept, _broken(), F.concat(F.lit("constraint broken by row_id "), F.col("row_id").cast("string")))
 
 
 def start_clean(raw: DataFrame, clean_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
