@@ -320,7 +320,8 @@ def make_dirty_table(spark: SparkSession, root: str) -> DataFrame:
     save_stage(dirty, out, "dirty")
     stored = read_stage(spark, out, "dirty")
     publish(spark, out, "dirty_csv",
-            lambda f: write_csv(stored, f"{f}/orders_dirty.csv", header=CSV_HEADER, single_file=True))
+            lambda f: write_csv(stored, f"{f}/orders_dirty.csv", header=CSV_HEADER, single_file=True,
+                                       empty_as_null=True))
     publish(spark, out, "manifest", lambda f: write_manifest(manifest, f"{f}/manifest.json"))
     return stored
 
@@ -330,7 +331,8 @@ def write_dirty_csv(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "write_dirty_csv")
     dirty, _ = _dirty(spark, root)
     folder = publish(spark, out, "dirty_csv",
-                     lambda f: write_csv(dirty, f"{f}/orders_dirty.csv", header=CSV_HEADER, single_file=True))
+                     lambda f: write_csv(dirty, f"{f}/orders_dirty.csv", header=CSV_HEADER, single_file=True,
+                                       empty_as_null=True))
     return read_csv_file(spark, f"{folder}/orders_dirty.csv")
 
 
