@@ -42,39 +42,72 @@ def _measures(with_margin: bool = True, with_orders: bool = True) -> list[Column
     return cols
 
 
-def kpi_summary(clean: DataFrame, approximate: bool = False, rsd: float = 0.005) -> DataFrame:
-    """One row of headline figures. With ``approximate``, the two distinct counts use
-    HyperLogLog++ (relative standard deviation ``rsd``), which needs no shuffle of keys."""
-    if approximate:
-        orders = F.approx_count_distinct("order_id", rsd)
-        customers = F.approx_count_distinct("customer_id", rsd)
-    else:
-        orders = F.count_distinct("order_id")
-        customers = F.count_distinct("customer_id")
-    days = F.datediff(F.col("ship_date"), F.col("order_date"))
-    agg = clean.agg(
-        orders.cast("bigint").alias("total_orders"),
-        customers.cast("bigint").alias("unique_customers"),
-        F.sum("sales").alias("_sales"),
-        F.sum("profit").alias("_profit"),
-        F.sum("quantity").cast("bigint").alias("total_units_sold"),
-        F.sum(days.cast("decimal(20,0)")).alias("_days"),
-        F.count(days).alias("_lines"),
-    )
+# HyperLogLog sketch size (log2 of buckets) for approximate distinct counts: a relative
+# standard error near 0.4%, so a 2% bound holds with a wide margin.
+SKETCH_LG_K = 16
+# Spread of the first sketch-merge level: map tasks' sketches are merged in this many
+# groups before the final merge, so no single task merges one sketch per input split.
+SKETCH_FANOUT = 256
+
+
+def _kpi_from(agg: DataFrame) -> DataFrame:
     return agg.select(
-        "total_orders",
-        "unique_customers",
+        F.col("total_orders").cast("bigint").alias("total_orders"),
+        F.col("unique_customers").cast("bigint").alias("unique_customers"),
         _money(F.col("_sales")).alias("total_sales"),
         _money(F.col("_profit")).alias("total_profit"),
         _margin(F.col("_profit"), F.col("_sales")).alias("profit_margin_pct"),
         F.round(F.try_divide(F.col("_sales"), F.nullif(F.col("total_orders"), F.lit(0))), 2)
         .cast(TOTAL).alias("average_order_value"),
-        "total_units_sold",
+        F.col("total_units_sold").cast("bigint").alias("total_units_sold"),
         F.round(F.try_divide(F.col("_days"), F.nullif(F.col("_lines"), F.lit(0))), 1)
         .cast(ONE_PLACE).alias("avg_fulfillment_days"),
     )
 
 
+def _days() -> Column:
+    return F.datediff(F.col("ship_date"), F.col("order_date")).cast("decimal(20,0)")
+
+
+def kpi_summary(clean: DataFrame, approximate: bool = False) -> DataFrame:
+    """One row of headline figures.
+
+    With ``approximate``, the distinct orders and customers come from mergeable
+    HyperLogLog sketches, merged in two levels, instead of shuffling every distinct key;
+    all other figures stay exact.
+    """
+    if not approximate:
+        agg = clean.agg(
+            F.count_distinct("order_id").alias("total_orders"),
+            F.count_distinct("customer_id").alias("unique_customers"),
+            F.sum("sales").alias("_sales"),
+            F.sum("profit").alias("_profit"),
+            F.sum("quantity").alias("total_units_sold"),
+            F.sum(_days()).alias("_days"),
+            F.count(_days()).alias("_lines"),
+        )
+        return _kpi_from(agg)
+    first = clean.groupBy((F.spark_partition_id() % SKETCH_FANOUT).alias("_g")).agg(
+        F.hll_sketch_agg("order_id", SKETCH_LG_K).alias("_o"),
+        F.hll_sketch_agg("customer_id", SKETCH_LG_K).alias("_c"),
+        F.sum("sales").alias("_sales"),
+        F.sum("profit").alias("_profit"),
+        F.sum("quantity").alias("_units"),
+        F.sum(_days()).alias("_days"),
+        F.count(_days()).alias("_lines"),
+    )
+    agg = first.agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_o")), F.lit(0)).alias("total_orders"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_c")), F.lit(0)).alias("unique_customers"),
+        F.sum("_sales").alias("_sales"),
+        F.sum("_profit").alias("_profit"),
+        F.sum("_units").alias("total_units_sold"),
+        F.sum("_days").alias("_days"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).alias("_lines"),
+    )
+    return _kpi_from(agg)
+
+
 def sales_by(clean: DataFrame, key: str = "region") -> DataFrame:
     """The five shared measures per value of ``key``, by rounded sales descending."""
     return (
@@ -144,14 +177,27 @@ def monthly_trend(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_orders(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """monthly_trend with approximate distinct orders and customers per month."""
+def approx_monthly_orders(clean: DataFrame) -> DataFrame:
+    """monthly_trend with approximate distinct orders and customers per month.
+
+    Sketches are merged first per (month, map-task group) and then per month, so a month
+    holding most of the rows is still merged by many tasks.
+    """
+    month = F.date_format("order_date", "yyyy-MM").alias("month")
+    first = clean.groupBy(month, (F.spark_partition_id() % SKETCH_FANOUT).alias("_g")).agg(
+        F.hll_sketch_agg("order_id", SKETCH_LG_K).alias("_o"),
+        F.hll_sketch_agg("customer_id", SKETCH_LG_K).alias("_c"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("sales").alias("_s"),
+        F.sum("profit").alias("_p"),
+    )
     return (
-        clean.groupBy(F.date_format("order_date", "yyyy-MM").alias("month"))
-        .agg(
-            F.approx_count_distinct("order_id", rsd).cast("bigint").alias("orders"),
-            F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"),
-            *_measures(with_margin=False, with_orders=False),
+        first.groupBy("month").agg(
+            F.hll_sketch_estimate(F.hll_union_agg("_o")).cast("bigint").alias("orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("_c")).cast("bigint").alias("customers"),
+            F.sum("_n").cast("bigint").alias("line_items"),
+            _money(F.sum("_s")).alias("total_sales"),
+            _money(F.sum("_p")).alias("total_profit"),
         )
         .orderBy("month")
     )

@@ -85,3 +85,27 @@ def test_business_summary_skips_padded_dirty_values(spark):
     assert got["total_sales"].clean_value == Decimal("22.5000")
     assert got["total_sales"].absolute_impact == Decimal("-32.50")
     assert got["total_line_items"].relative_impact_pct == Decimal("0.00")
+
+
+def test_approximate_counts_within_two_percent(spark, data_dir):
+    from tallyclean.plans import jobs
+    for folder in ["sf0.01", "odd"]:
+        root = f"{data_dir}/{folder}"
+        exact = jobs.kpi_summary(spark, root).collect()[0]
+        approx = jobs.approx_kpi_summary(spark, root).collect()[0]
+        for col in ["total_orders", "unique_customers", "average_order_value"]:
+            assert abs(float(approx[col]) - float(exact[col])) <= 0.02 * float(exact[col])
+        for col in ["total_sales", "total_profit", "profit_margin_pct", "total_units_sold", "avg_fulfillment_days"]:
+            assert approx[col] == exact[col]
+        months = {r.month: r for r in jobs.monthly_trend(spark, root).collect()}
+        approx_months = jobs.approx_monthly_orders(spark, root).collect()
+        assert sorted(r.month for r in approx_months) == sorted(months)
+        for r in approx_months:
+            m = months[r.month]
+            assert abs(r.orders - m.orders) <= 0.02 * m.orders
+            assert (r.line_items, r.total_sales, r.total_profit) == (m.line_items, m.total_sales, m.total_profit)
+
+
+def test_approximate_kpis_on_empty_input(spark):
+    k = A.kpi_summary(clean_of(spark, []), approximate=True).collect()[0]
+    assert k.total_orders == 0 and k.unique_customers == 0 and k.total_sales is None
