@@ -157,7 +157,7 @@ def rejects(raw: DataFrame) -> DataFrame:
     chosen by the same ranking over the repaired values as ``clean``, so the clean row
     count plus the reject count is the raw row count.
     """
-    ok = parseable()
+    ok = F.coalesce(parseable(), F.lit(False))
     with_clean = raw.select(
         *RAW_COLUMNS,
         ok.alias("_ok"),
@@ -168,8 +168,9 @@ def rejects(raw: DataFrame) -> DataFrame:
         "_stage", F.when(~F.col("_ok"), F.lit("unparseable")).when(~dates_ok, F.lit("bad_dates"))
     )
     passing = staged.where(F.col("_stage").isNull())
+    # Ties on the repaired values break on the raw text, so the listing is repeatable.
     ranked = rank_within_key(
-        passing, "_c_row_id", [f"_c_{n}" for n in RAW_COLUMNS if n != "row_id"]
+        passing, "_c_row_id", [f"_c_{n}" for n in RAW_COLUMNS if n != "row_id"] + RAW_COLUMNS[1:]
     )
     dups = ranked.where(F.col("_rank") > 1).select(*RAW_COLUMNS, F.lit("duplicate").alias("reject_reason"))
     dropped = staged.where(F.col("_stage").isNotNull()).select(*RAW_COLUMNS, F.col("_stage").alias("reject_reason"))

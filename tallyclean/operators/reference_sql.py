@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what several queries return, used to test them.
 
-Each query's SQL lives beside this module as ``<query>.sql`` and reads the input tables
-by name. SQL over the clean table refers to ``clean_order_lines``; ``reference_sql``
+Each query's SQL lives beside the code that computes it, as ``<query>.sql`` somewhere in
+this package, and reads the input tables by name. SQL over the clean table refers to ``clean_order_lines``; ``reference_sql``
 inlines that query as a common table expression.
 """
 
@@ -9,16 +9,20 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_PACKAGE = Path(__file__).parent.parent
 _CLEAN = "clean_order_lines"
 
 
+def _files() -> dict[str, Path]:
+    return {p.stem: p for p in _PACKAGE.rglob("*.sql")}
+
+
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(_files())
 
 
 def _body(name: str) -> str:
-    lines = (_HERE / f"{name}.sql").read_text(encoding="utf-8").splitlines()
+    lines = _files()[name].read_text(encoding="utf-8").splitlines()
     return "\n".join(line for line in lines if not line.lstrip().startswith("--")).strip()
 
 

@@ -98,6 +98,7 @@ def test_rejects_partition_the_raw_rows(spark, edge):
     for r in rejects.collect():
         reasons.setdefault(names.get(r.row_id, r.row_id), []).append(r.reject_reason)
     assert reasons["half"] == ["unparseable"] and reasons["ships_before"] == ["bad_dates"]
+    assert reasons["null_sales"] == ["unparseable"] and reasons["wrong_ship_alt"] == ["bad_dates"]
     assert reasons[9000000100] == ["duplicate"] and reasons[9000000101] == ["unparseable"]
     assert reasons[None] == ["unparseable"]
     assert rejects.count() + C.clean(raw).count() == raw.count()
