@@ -98,9 +98,10 @@ def repaired_columns(guard: Column | None = None) -> list[Column]:
     return [out[c].alias(c) for c in RAW_COLUMNS]
 
 
-def repair(raw: DataFrame) -> DataFrame:
-    """Type and normalise every column of rows that passed ``keep_parseable``."""
-    return raw.select(*repaired_columns())
+def repair(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type and normalise every column of rows that passed ``keep_parseable``; columns
+    named in ``keep`` are carried along unchanged."""
+    return raw.select(*repaired_columns(), *keep)
 
 
 def keep_ordered_dates(df: DataFrame, start: str = "order_date", end: str = "ship_date") -> DataFrame:
@@ -126,9 +127,9 @@ def dedup(df: DataFrame, key: str = "row_id", order_by: list[str] | None = None)
     return rank_within_key(df, key, order_by).where(F.col("_rank") == 1).drop("_rank")
 
 
-def clean_rows(raw: DataFrame) -> DataFrame:
+def clean_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every passing raw row, repaired and typed, before deduplication."""
-    return keep_ordered_dates(repair(keep_parseable(raw)))
+    return keep_ordered_dates(repair(keep_parseable(raw), keep))
 
 
 def clean(raw: DataFrame) -> DataFrame:

@@ -69,3 +69,19 @@ def test_merge_skips_resent_and_merged_files(spark, data_dir, scratch):
     assert merged.subtract(passing).count() == 0
     again = merge_feed(feed, scratch)
     assert again.count() == merged.count()
+
+
+def test_merge_stops_at_a_breaking_file(spark, data_dir, scratch):
+    import datetime as dt
+    from test_io import HEADER, record
+    first = spark.read.parquet(f"{data_dir}/sf0.001/feed_records.parquet")
+    late = dt.datetime(2099, 1, 1)
+    bad = spark.createDataFrame(
+        [("z.csv", 1, late, HEADER), ("z.csv", 2, late, record(row_id="99999999", quantity="0"))],
+        "file_name string, record_no long, received_at timestamp_ntz, record string")
+    with pytest.raises(ConstraintViolation):
+        merge_feed(first.unionByName(bad), scratch)
+    from tallyclean.plans.merge import read_merged
+    merged = read_merged(spark, scratch)
+    assert merged.where(F.col("row_id") == 99999999).count() == 0
+    assert merged.count() == C.clean(load_feed(first)).count()
