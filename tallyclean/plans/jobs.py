@@ -34,12 +34,12 @@ from tallyclean.streaming.feed_stream import start_feed_load
 from tallyclean.streaming.profile_stream import current_profile, start_profile
 
 
-def raw_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "order_lines_raw")
+def raw_table(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, root, "order_lines_raw", spread)
 
 
 def source_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "order_lines_source")
+    return read_table(spark, root, "order_lines_source", spread=True)
 
 
 def feed_table(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,8 @@ def feed_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean(raw_table(spark, root))
+    """The clean rows of order_lines_raw (not yet checked against the constraints)."""
+    return C.clean(raw_table(spark, root, spread=True))
 
 
 # ---- quality listings and profile -------------------------------------------------------
@@ -138,7 +139,7 @@ def dedup_by_row_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaning_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return C.rejects(raw_table(spark, root))
+    return C.rejects(raw_table(spark, root, spread=True))
 
 
 # ---- constraints ----------------------------------------------------------------------
@@ -194,12 +195,12 @@ def approx_monthly_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_summary(spark: SparkSession, root: str) -> DataFrame:
-    raw = raw_table(spark, root)
+    raw = raw_table(spark, root, spread=True)
     return A.business_summary(raw, C.clean(raw))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    raw = raw_table(spark, root)
+    raw = raw_table(spark, root, spread=True)
     return A.run_summary(raw, C.clean(raw), Q.profile(raw))
 
 

@@ -9,15 +9,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """The Parquet table ``name`` under ``root``; filters and column choices reach the scan.
 
-    A table stored as fewer splits than the cluster has cores (one small file with one
-    row group) is spread round-robin over all cores, so the per-row parsing before the
-    first shuffle is not left to a single task. Large tables are read as they are.
+    With ``spread``, a table stored as fewer splits than the cluster has cores (one small
+    file with one row group) is spread round-robin over all cores, so that heavy per-row
+    parsing is not left to a single task. Tables with enough splits are read as they are.
     """
     df = spark.read.parquet(table_path(root, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df

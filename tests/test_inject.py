@@ -107,3 +107,20 @@ def test_by_rate_counts(spark, source):
     once = dirty.dropDuplicates()
     assert abs(changed(canonical, once, "order_id") - n * p) <= bound
     assert sorted(dirty.collect()) == sorted(G.corrupt_by_rate(canonical.repartition(3), p).collect())
+
+
+def test_canonical_numbers_are_shortest_text(spark, source):
+    from decimal import Decimal
+
+    def shortest(v: float) -> str:
+        text = format(Decimal(repr(v)), "f")
+        return text if "." in text else text + ".0"
+
+    a = source.select("row_id", "sales", "profit", "discount", "postal_code").collect()
+    b = {r.row_id: r for r in G.render_canonical_text(source).select("row_id", "sales", "profit", "discount", "postal_code").collect()}
+    for r in a:
+        for c in ["sales", "profit", "discount", "postal_code"]:
+            if r[c] is None:
+                assert b[r.row_id][c] is None
+            else:
+                assert b[r.row_id][c] == shortest(r[c]), (c, r[c])

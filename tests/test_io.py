@@ -38,11 +38,13 @@ def test_feed_parsing_rules(spark):
         ("a.csv", 2, record()),
         ("a.csv", 3, record(product_name='"Desk, 48"" wide"', customer_name='""', city="", state_province=" x ")),
         ("a.csv", 4, record(row_id="", product_name='"two\nlines"')),
-        ("a.csv", 4, record(row_id="", product_name='"two\nlines"')),
+        ("a.csv", 5, record(row_id="", product_name='"two\nlines"')),
         ("b.csv", 1, HEADER),
         ("b.csv", 2, record(row_id='"-12"')),
     ]
-    rows = {(r.row_id, r.product_name): r for r in load_feed(feed_df(spark, recs)).collect()}
+    loaded = load_feed(feed_df(spark, recs)).collect()
+    assert len(loaded) == 5
+    rows = {(r.row_id, r.product_name): r for r in loaded}
     assert len(rows) == 4
     assert rows[(7, 'Desk, 48" wide')].customer_name == "" and rows[(7, 'Desk, 48" wide')].city is None
     assert rows[(7, 'Desk, 48" wide')].state_province == " x "
@@ -134,3 +136,9 @@ def test_clustered_layout_prunes_months(spark, scratch):
     assert feb.count() == 3 and back.count() == 9
     ids = [r.order_id for r in spark.read.parquet(f"{scratch}/c/order_month=2024-01").collect()]
     assert ids == sorted(ids)
+
+
+def test_feed_copies_dropped_on_request(spark):
+    recs = [("a.csv", 1, HEADER), ("a.csv", 2, record()), ("a.csv", 2, record())]
+    assert load_feed(feed_df(spark, recs)).count() == 2
+    assert load_feed(feed_df(spark, recs), distinct=True).count() == 1
