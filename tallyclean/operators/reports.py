@@ -19,9 +19,24 @@ ONE_PLACE = "decimal(38,1)"
 EXACT = "decimal(38,4)"
 
 
+def exact_ratio(num: Column, den: Column, places: int) -> Column:
+    """``num / den`` rounded once, half away from zero, to ``places`` decimals; null when
+    ``den`` is zero or null.
+
+    Both sides are exact decimals with at most four places (sums of amounts, counts), so
+    they are scaled to whole numbers and divided as integers: no intermediate rounding,
+    whatever the table size.
+    """
+    n = (num * 10000).cast("decimal(38,0)") * (10 ** places)
+    d = (den * 10000).cast("decimal(38,0)")
+    q = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
+    signed = (F.signum(n) * F.signum(d)).cast("bigint") * q
+    return F.when(d != 0, (signed.cast("decimal(38,0)") / (10 ** places)).cast(f"decimal(38,{places})"))
+
+
 def _margin(profit: Column, sales: Column) -> Column:
-    """100 x profit / sales to two places, null when sales sum to zero."""
-    return F.round(F.try_divide(profit * 100, F.nullif(sales, F.lit(0))), 2).cast(TOTAL)
+    """100 x profit / sales to two places, null if sales sum to zero."""
+    return exact_ratio(profit * 100, sales, 2).cast(TOTAL)
 
 
 def _money(total: Column) -> Column:
@@ -57,11 +72,9 @@ def _kpi_from(agg: DataFrame) -> DataFrame:
         _money(F.col("_sales")).alias("total_sales"),
         _money(F.col("_profit")).alias("total_profit"),
         _margin(F.col("_profit"), F.col("_sales")).alias("profit_margin_pct"),
-        F.round(F.try_divide(F.col("_sales"), F.nullif(F.col("total_orders"), F.lit(0))), 2)
-        .cast(TOTAL).alias("average_order_value"),
+        exact_ratio(F.col("_sales"), F.col("total_orders"), 2).cast(TOTAL).alias("average_order_value"),
         F.col("total_units_sold").cast("bigint").alias("total_units_sold"),
-        F.round(F.try_divide(F.col("_days"), F.nullif(F.col("_lines"), F.lit(0))), 1)
-        .cast(ONE_PLACE).alias("avg_fulfillment_days"),
+        exact_ratio(F.col("_days"), F.col("_lines"), 1).cast(ONE_PLACE).alias("avg_fulfillment_days"),
     )
 
 
@@ -119,7 +132,7 @@ def sales_by(clean: DataFrame, key: str = "region") -> DataFrame:
 def profitability(clean: DataFrame, dims: tuple[str, ...] = ("category", "sub_category")) -> DataFrame:
     """The shared measures plus the unweighted mean discount (x100, one place) per group,
     by rounded profit ascending."""
-    avg_discount = F.round(F.try_divide(F.sum("discount") * 100, F.count("discount")), 1).cast(ONE_PLACE)
+    avg_discount = exact_ratio(F.sum("discount") * 100, F.count("discount"), 1).cast(ONE_PLACE)
     return (
         clean.groupBy(*dims).agg(*_measures(), avg_discount.alias("avg_discount_pct"))
         .orderBy(F.col("total_profit").asc_nulls_last(), *[F.col(d).asc_nulls_last() for d in dims])
@@ -240,8 +253,7 @@ def business_summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
         "dirty_value",
         "clean_value",
         F.round(diff, 2).cast(TOTAL).alias("absolute_impact"),
-        F.round(F.try_divide(diff * 100, F.nullif(F.col("clean_value"), F.lit(0))), 2)
-        .cast(TOTAL).alias("relative_impact_pct"),
+        exact_ratio(diff * 100, F.col("clean_value"), 2).cast(TOTAL).alias("relative_impact_pct"),
     ).orderBy("metric_name")
 
 
