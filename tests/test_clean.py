@@ -141,3 +141,16 @@ def test_repeated_key_without_dedup_fails_key_check(spark):
     assert V.check_key(rows).collect()[0].violations == 1
     with pytest.raises(V.ConstraintViolation):
         V.enforce(rows)
+
+
+def test_hot_row_key(spark):
+    # one key holding most rows: identical copies and variants of it
+    rows = [line(0)] * 300 + [line(0, city=f"C{i:03d}") for i in range(100)] + [line(i) for i in range(1, 50)]
+    raw = raw_df(spark, rows)
+    clean = C.clean(raw.repartition(6))
+    assert clean.count() == 50
+    assert clean.where(F.col("row_id") == 9000000000).collect()[0].city == "Alpha"
+    rejects = C.rejects(raw)
+    assert rejects.count() == 399 and rejects.where(F.col("reject_reason") != "duplicate").count() == 0
+    numbered = raw.withColumn("n", F.monotonically_increasing_id()).repartition(6)
+    assert C.rejects(numbered, identity=["n"]).count() == 399
