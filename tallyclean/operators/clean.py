@@ -190,3 +190,14 @@ def rejects(raw: DataFrame, identity: list[str] | None = None) -> DataFrame:
         .select(*RAW_COLUMNS, F.lit("duplicate").alias("reject_reason"))
     )
     return dropped.unionByName(dups)
+
+
+def reject_summary(rejects_df: DataFrame, raw_rows: DataFrame) -> DataFrame:
+    """Rows left out of the clean table per reason, with their share of all raw rows
+    (percent, two places): (reject_reason, rows, share_pct)."""
+    total = raw_rows.agg(F.count(F.lit(1)).alias("_all"))
+    counts = rejects_df.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("rows"))
+    share = F.round(F.try_divide(F.col("rows") * 100, F.col("_all").cast("decimal(20,0)")), 2)
+    return counts.crossJoin(F.broadcast(total)).select(
+        "reject_reason", F.col("rows").cast("bigint").alias("rows"), share.cast("decimal(38,2)").alias("share_pct")
+    ).orderBy(F.col("rows").desc(), "reject_reason")

@@ -153,3 +153,23 @@ def profile_by(raw: DataFrame, key: str, is_row: str | None = None) -> DataFrame
     flag = None if is_row is None else F.col(is_row)
     wide = raw.groupBy(key).agg(*_count_aggs(flag))
     return _stack(wide, [key])
+
+
+def label_variants(raw: DataFrame, columns: tuple[str, ...] = ("ship_mode", "segment", "region", "category")) -> DataFrame:
+    """Every raw spelling of each label with the value cleaning turns it into and how many
+    rows carry it: (column_name, normalized, raw_value, rows), nulls included.
+
+    Shows which spellings collapse into one label and which stay apart ('same day
+    courier' against 'Same-Day Courier'), so a steward can add mappings. One partial-then-
+    final aggregate over the stacked labels.
+    """
+    from tallyclean.functions.text import normalize_label
+
+    stacked = raw.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns
+    ])).alias("_l")).select("_l.*")
+    return (
+        stacked.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+        .select("column_name", normalize_label("raw_value").alias("normalized"), "raw_value",
+                F.col("rows").cast("bigint").alias("rows"))
+    )

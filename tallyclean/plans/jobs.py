@@ -147,6 +147,17 @@ def cleaning_rejects(spark: SparkSession, root: str) -> DataFrame:
     return C.rejects(raw, identity=["_file", "_pos"])
 
 
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows left out of the clean table per reason, with their share of the raw rows."""
+    raw = raw_table(spark, root)
+    return C.reject_summary(cleaning_rejects(spark, root), raw)
+
+
+def label_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw spelling of the four labels with its normalised value and row count."""
+    return Q.label_variants(raw_table(spark, root))
+
+
 # ---- constraints ----------------------------------------------------------------------
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:

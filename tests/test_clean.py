@@ -154,3 +154,10 @@ def test_hot_row_key(spark):
     assert rejects.count() == 399 and rejects.where(F.col("reject_reason") != "duplicate").count() == 0
     numbered = raw.withColumn("n", F.monotonically_increasing_id()).repartition(6)
     assert C.rejects(numbered, identity=["n"]).count() == 399
+
+
+def test_reject_summary(spark, edge):
+    raw, _ = edge
+    got = {r.reject_reason: r.rows for r in C.reject_summary(C.rejects(raw), raw).collect()}
+    reasons = [r.reject_reason for r in C.rejects(raw).collect()]
+    assert got == {k: reasons.count(k) for k in set(reasons)}

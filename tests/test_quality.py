@@ -85,3 +85,14 @@ def test_empty_input_gives_ten_zero_rows(spark):
 def test_one_scan(spark):
     plan = Q.profile(raw_df(spark, ROWS))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan") <= 1 and "BatchEvalPython" not in plan
+
+
+def test_label_variants_against_python(spark):
+    rows = [line(0), line(1, ship_mode="  second class  "), line(2, ship_mode="second class"), line(3, region=None),
+            line(4, region="WEST"), line(5)]
+    got = {(r.column_name, r.raw_value): (r.normalized, r.rows) for r in Q.label_variants(raw_df(spark, rows)).collect()}
+    assert got[("ship_mode", "Second Class")] == ("Second Class", 4)
+    assert got[("ship_mode", "second class")] == ("Second Class", 1)
+    assert got[("ship_mode", "  second class  ")] == ("Second Class", 1)
+    assert got[("region", None)] == (None, 1) and got[("region", "WEST")] == ("West", 1)
+    assert sum(v[1] for k, v in got.items() if k[0] == "segment") == len(rows)
