@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tallyclean.functions.numbers import plain_double_text
 from tallyclean.schema import RAW_COLUMNS
-from tallyclean.sources.feed import fail_when
 
 SEED = 42
 
@@ -60,6 +59,9 @@ MARKERS = ["NULL", "N/A", None]
 
 KEY = "row_id"
 
+# Exact draws gather their picks on the driver; beyond this many, use corrupt_by_rate.
+MAX_EXACT_PICKS = 1_000_000
+
 
 def plan_of(*kinds: str) -> tuple[Defect, ...]:
     """The default plan restricted to the given kinds (in plan order)."""
@@ -91,15 +93,18 @@ def draw_hash(seed: int, salt: str, key: Column) -> Column:
 def pick(df: DataFrame, key: str, n: int, seed: int = SEED, salt: str = "", where: Column | None = None) -> DataFrame:
     """Exactly ``n`` distinct keys of eligible rows, without replacement, repeatably.
 
-    Ranks by hash; Spark keeps the n smallest per partition before one small final merge.
-    Fewer than n eligible rows fails the job.
+    Ranks by hash; Spark keeps the n smallest per partition before one small final merge,
+    and the n picks come back as a small local table. Fewer than n eligible rows raises
+    ``ValueError``; so does an ``n`` above ``MAX_EXACT_PICKS``.
     """
+    if n > MAX_EXACT_PICKS:
+        raise ValueError(f"{n} exact picks requested; use corrupt_by_rate for draws this large")
     eligible = df if where is None else df.where(where)
     top = eligible.select(key, draw_hash(seed, salt, F.col(key)).alias("_h")).orderBy("_h", key).limit(n)
-    counted = top.withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy()))
-    return fail_when(
-        counted, F.col("_got") < n, F.lit(f"only some eligible rows for {salt!r}; {n} requested")
-    ).select(key)
+    keys = [r[key] for r in top.collect()]
+    if len(keys) < n:
+        raise ValueError(f"{len(keys)} eligible rows for {salt!r}; {n} requested")
+    return df.sparkSession.createDataFrame([(k,) for k in keys], df.select(key).schema)
 
 
 def _positive(c: str) -> Column:
@@ -138,10 +143,6 @@ def _candidates(canonical: DataFrame, plan: tuple[Defect, ...], seed: int) -> Da
     return ranked.where((F.col("_rank") <= cap) & (F.col("_rank") <= limit_col))
 
 
-# Exact draws gather their picks on the driver; beyond this many, use corrupt_by_rate.
-MAX_EXACT_PICKS = 1_000_000
-
-
 def draw_picks(canonical: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED) -> DataFrame:
     """(row_id, kind) for every pick of the plan, from one scan of ``canonical``.
 

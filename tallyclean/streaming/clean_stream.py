@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyclean.operators import clean as C
 from tallyclean.operators.validate import row_rules
 from tallyclean.schema import REQUIRED_COLUMNS
-from tallyclean.sources.feed import fail_when
+from tallyclean.guards import fail_when
 
 
 def _broken() -> Column:

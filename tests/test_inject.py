@@ -60,8 +60,8 @@ def test_pick_exact(spark, source):
     assert sorted(picks.collect()) != sorted(other.collect())
     n = source.count()
     assert G.pick(source, "row_id", n, 42, "all").count() == n
-    with pytest.raises(Exception):
-        G.pick(source, "row_id", n + 1, 42, "too_many").collect()
+    with pytest.raises(ValueError):
+        G.pick(source, "row_id", n + 1, 42, "too_many")
 
 
 def test_too_few_eligible_fails(spark, source):
