@@ -28,7 +28,7 @@ from tallyclean.sources.feed import load_feed, load_feed_with_files
 from tallyclean.sources.files import read_csv_file, read_manifest, write_csv, write_manifest
 from tallyclean.sources.stage import publish, read_stage, save_stage
 from tallyclean.sources.tables import read_table
-from tallyclean.sources.workspace import new_run_dir
+from tallyclean.sources.workspace import job_dir
 from tallyclean.streaming.clean_stream import start_clean
 from tallyclean.streaming.feed_stream import start_feed_load
 from tallyclean.streaming.profile_stream import current_profile, start_profile
@@ -276,13 +276,13 @@ def _publish_clean(clean: DataFrame, out: str) -> DataFrame:
 
 def clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """The constrained clean table, published only if every constraint holds."""
-    return _publish_clean(clean_table(spark, root), new_run_dir(spark, "clean_order_lines"))
+    return _publish_clean(clean_table(spark, root), job_dir(spark, "clean_order_lines", root))
 
 
 def stage_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Saves the clean rows under one stage name twice, as two runs would, and reads the
     name back: exactly one copy."""
-    out = new_run_dir(spark, "stage_refresh")
+    out = job_dir(spark, "stage_refresh", root)
     clean = clean_table(spark, root)
     save_stage(clean, out, "clean_orders")
     save_stage(clean, out, "clean_orders")
@@ -291,7 +291,7 @@ def stage_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def load_raw_csv(spark: SparkSession, root: str) -> DataFrame:
     """The raw line table loaded from the export feed, saved as a stage and read back."""
-    out = new_run_dir(spark, "load_raw_csv")
+    out = job_dir(spark, "load_raw_csv", root)
     save_stage(load_feed(feed_table(spark, root)), out, "raw")
     return read_stage(spark, out, "raw")
 
@@ -303,7 +303,7 @@ def dq_summary_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
     """Writes the clean table as one CSV file ordered by row_id and reads it back."""
-    out = new_run_dir(spark, "export_clean_csv")
+    out = job_dir(spark, "export_clean_csv", root)
     text = clean_as_text(clean_table(spark, root))
     folder = publish(spark, out, "clean_csv",
                      lambda f: write_csv(text, f"{f}/clean_orders.csv", order_by=[F.col("row_id").asc()], single_file=True))
@@ -312,7 +312,7 @@ def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def clustered_clean_write(spark: SparkSession, root: str) -> DataFrame:
     """Writes the clean table split by order month and ordered by order id; reads it back."""
-    out = new_run_dir(spark, "clustered_clean_write")
+    out = job_dir(spark, "clustered_clean_write", root)
     folder = publish(spark, out, "clean_by_month", lambda f: write_clustered(clean_table(spark, root), f))
     back = spark.read.parquet(folder)
     return back.select(*RAW_COLUMNS, F.col("order_month").cast("string").alias("order_month"))
@@ -332,7 +332,7 @@ def _dirty(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def make_dirty_table(spark: SparkSession, root: str) -> DataFrame:
     """The dirty table with its manifest: both are published (Parquet stage, CSV file and
     JSON manifest) and the dirty rows are read back from the stage."""
-    out = new_run_dir(spark, "make_dirty_table")
+    out = job_dir(spark, "make_dirty_table", root)
     dirty, manifest = _dirty(spark, root)
     save_stage(dirty, out, "dirty")
     stored = read_stage(spark, out, "dirty")
@@ -345,7 +345,7 @@ def make_dirty_table(spark: SparkSession, root: str) -> DataFrame:
 
 def write_dirty_csv(spark: SparkSession, root: str) -> DataFrame:
     """Writes the dirty table as one CSV file with the export header; reads it back."""
-    out = new_run_dir(spark, "write_dirty_csv")
+    out = job_dir(spark, "write_dirty_csv", root)
     dirty, _ = _dirty(spark, root)
     folder = publish(spark, out, "dirty_csv",
                      lambda f: write_csv(dirty, f"{f}/orders_dirty.csv", header=CSV_HEADER, single_file=True,
@@ -355,7 +355,7 @@ def write_dirty_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def write_manifest_json(spark: SparkSession, root: str) -> DataFrame:
     """Writes the corruption manifest as JSON and reads it back."""
-    out = new_run_dir(spark, "write_manifest_json")
+    out = job_dir(spark, "write_manifest_json", root)
     _, manifest = _dirty(spark, root)
     folder = publish(spark, out, "manifest", lambda f: write_manifest(manifest, f"{f}/manifest.json"))
     return read_manifest(spark, f"{folder}/manifest.json")
@@ -378,12 +378,12 @@ def corrupt_clean_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_and_report_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole run over the export feed; returns its closing totals."""
-    return clean_and_report(feed_table(spark, root), new_run_dir(spark, "clean_and_report_run"))
+    return clean_and_report(feed_table(spark, root), job_dir(spark, "clean_and_report_run", root))
 
 
 def rerun_after_abort(spark: SparkSession, root: str) -> DataFrame:
     """A run halted after cleaning, then started again over the same outputs to the end."""
-    out = new_run_dir(spark, "rerun_after_abort")
+    out = job_dir(spark, "rerun_after_abort", root)
     feed = feed_table(spark, root)
     try:
         clean_and_report(feed, out, halt_after="clean_orders")
@@ -394,7 +394,7 @@ def rerun_after_abort(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_feed_merge(spark: SparkSession, root: str) -> DataFrame:
     """Every export file merged into the clean table by row key, in arrival order."""
-    return merge_feed(feed_table(spark, root), new_run_dir(spark, "incremental_feed_merge"))
+    return merge_feed(feed_table(spark, root), job_dir(spark, "incremental_feed_merge", root))
 
 
 # ---- streaming --------------------------------------------------------------------------
@@ -408,7 +408,7 @@ def _stream_of(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
 
 def stream_load_feed(spark: SparkSession, root: str) -> DataFrame:
     """The feed loaded by a streaming query into the raw table, read back when done."""
-    out = new_run_dir(spark, "stream_load_feed")
+    out = job_dir(spark, "stream_load_feed", root)
     records = _stream_of(spark, root, "feed_records", feed_table(spark, root).schema)
     start_feed_load(records, f"{out}/raw", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/raw").select(*RAW_COLUMNS)
@@ -416,7 +416,7 @@ def stream_load_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """The clean table kept by a streaming query over the raw lines, read back when done."""
-    out = new_run_dir(spark, "stream_clean_order_lines")
+    out = job_dir(spark, "stream_clean_order_lines", root)
     raw = _stream_of(spark, root, "order_lines_raw", RAW_SCHEMA)
     start_clean(raw, f"{out}/clean", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/clean").select(*RAW_COLUMNS)
@@ -424,7 +424,7 @@ def stream_clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     """The ten quality counts kept by streaming queries over the raw lines."""
-    out = new_run_dir(spark, "stream_quality_profile")
+    out = job_dir(spark, "stream_quality_profile", root)
     raw = _stream_of(spark, root, "order_lines_raw", RAW_SCHEMA)
     for q in start_profile(raw, f"{out}/counts", f"{out}/checkpoint"):
         q.awaitTermination()

@@ -7,8 +7,8 @@ such setting gets a fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run has used, under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/tallyclean/{job}/{uuid.uuid4().hex}"
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The output folder of ``job`` run over the input folder ``source``: the same on every
+    run, so a rerun publishes over the previous run's outputs, and apart for other inputs."""
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/tallyclean/{job}/{tag}"
