@@ -59,7 +59,7 @@ MARKERS = ["NULL", "N/A", None]
 
 KEY = "row_id"
 
-# Exact draws gather their picks on the driver; beyond this many, use corrupt_by_rate.
+# Exact draws gather their picks on the Spark driver; beyond this many, use corrupt_by_rate.
 MAX_EXACT_PICKS = 1_000_000
 
 
@@ -147,7 +147,7 @@ def draw_picks(canonical: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, se
     """(row_id, kind) for every pick of the plan, from one scan of ``canonical``.
 
     Only the per-kind top candidates (at most the plan's total count plus the negated
-    over-draw) reach the driver, where the currency draw drops rows just negated and the
+    over-draw) reach the Spark driver, where the currency draw drops rows just negated and the
     counts are checked: too few eligible rows for any kind raises ``ValueError``.
     """
     limit_total = sum(d.count for d in plan) + sum(d.count for d in plan if d.action == "negate")

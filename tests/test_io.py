@@ -16,6 +16,7 @@ from tallyclean.sources.feed import load_feed, load_feed_with_files
 from tallyclean.sources.files import read_csv_file, read_manifest, write_csv, write_manifest
 
 HEADER = ",".join(CSV_HEADER)
+# One made-up export record, field by field.
 FIELDS = ["7", "US-2024-1", "2024-03-01", "2024-03-05", "Next Day", "AB-1", "Test Buyer", "Retail", "Testland",
           "Alpha", "North", "01234", "West", "FUR-TA-1", "Furniture", "Tables", "Desk", "1.5", "2", "0", "0.1"]
 
