@@ -52,9 +52,9 @@ class RunStopped(RuntimeError):
     """Raised when a run is halted on purpose after a named step."""
 
 
-def _export(spark: SparkSession, out: str, name: str, df: DataFrame, order) -> None:
+def _export(spark: SparkSession, out: str, name: str, df: DataFrame, order, single_file: bool = True) -> None:
     def write(folder: str) -> None:
-        write_csv(df, f"{folder}/{name}.csv", order_by=order or None, single_file=True)
+        write_csv(df, f"{folder}/{name}.csv", order_by=order or None, single_file=single_file)
     publish(spark, out, f"exports/{name}", write)
 
 
@@ -88,7 +88,9 @@ def clean_and_report(feed: DataFrame, out: str, halt_after: str | None = None) -
     tables["business_summary"] = read_stage(spark, out, "business_summary")
     step_done("reports")
 
-    _export(spark, out, "clean_orders", clean_as_text(clean), [F.col("row_id").asc()])
+    # The clean table is exported as ordered part files (written in parallel, each with
+    # the header); the small reports as one file each.
+    _export(spark, out, "clean_orders", clean_as_text(clean), [F.col("row_id").asc()], single_file=False)
     for name, order in export_orders().items():
         _export(spark, out, name, tables[name], order)
     step_done("exports")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
@@ -34,10 +35,20 @@ def test_run_matches_the_operators(spark, feed, scratch):
     raw = load_feed(feed)
     want = A.run_summary(raw, C.clean(raw), Q.profile(raw)).collect()
     assert got == want
-    with open(os.path.join(f"{scratch}/exports/clean_orders", published_versions(spark, f"{scratch}/exports", "clean_orders")[-1],
-                           "clean_orders.csv"), encoding="utf-8") as fh:
-        lines = fh.read().split("\n")
-    assert lines[0].startswith("row_id,order_id,")
+    folder = os.path.join(f"{scratch}/exports/clean_orders", published_versions(spark, f"{scratch}/exports", "clean_orders")[-1],
+                          "clean_orders.csv")
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+    ids = []
+    for part in parts:
+        with open(os.path.join(folder, part), encoding="utf-8", newline="") as fh:
+            records = list(csv.reader(fh))
+        assert records[0][:2] == ["row_id", "order_id"]
+        ids += [int(r[0]) for r in records[1:]]
+    assert ids == sorted(ids) and len(ids) == C.clean(raw).count()
+    with open(os.path.join(f"{scratch}/exports/dq_summary", published_versions(spark, f"{scratch}/exports", "dq_summary")[-1],
+                           "dq_summary.csv"), encoding="utf-8") as fh:
+        rows = fh.read().splitlines()
+    assert rows[0] == "defect_type,issue_count,detected" and rows[1:] == sorted(rows[1:])
 
 
 def test_rerun_after_halt_equals_one_run(spark, feed, scratch):
