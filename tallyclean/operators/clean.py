@@ -1,16 +1,14 @@
 """Cleaning: parse guards, repairs, the date filter and deduplication by row key.
 
-Order of work, chosen so each row is parsed once and the only shuffle is the one the
-deduplication needs:
-
-1. ``keep_parseable``   drop rows whose key or measures cannot be parsed;
-2. ``repair``           one projection that types and normalises every column;
-3. ``keep_ordered_dates`` drop rows with a missing date or shipping before ordering;
-4. ``dedup``            keep one row per row_id (one hash exchange on row_id).
-
-Dates are filtered before deduplication, so a key is never lost when one copy has bad
-dates and another is fine. Every cast sits inside a ``when`` with its shape guard, so
-Catalyst reordering predicates cannot make a bad value reach a cast.
+The steps are separate operators (``keep_parseable``, ``repair``, ``keep_ordered_dates``,
+``dedup``) for jobs that need one of them. ``clean`` runs them all as one projection and
+one ranked window on row_id: rows passing every test rank first within their key, so
+the kept row is the first passing one, a key whose every row fails drops out, and a key
+is never lost when one copy has bad dates and another is fine. The only shuffle is the
+one on row_id, and Spark keeps one row per key inside each map task before it.
+
+Every cast sits inside a ``when`` with its shape guard, so Catalyst reordering
+predicates cannot make a bad value reach a cast.
 """
 
 from __future__ import annotations
