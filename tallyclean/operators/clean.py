@@ -155,39 +155,39 @@ def rejects(raw: DataFrame, identity: list[str] | None = None) -> DataFrame:
     both but another row with its row_id is the one ``clean`` keeps). The clean row count
     plus the reject count is the raw row count.
 
-    The kept row of each row_id is found by a partial-then-final aggregate (the smallest
-    repaired values, ties broken by the raw text and then by a row number given at the
-    scan), so a row_id held by a third of the table is combined map-side; passing rows are
-    then joined to their key's kept row, a join adaptive execution splits when one key is
-    hot. Nothing ranks a whole group in one task.
+    The kept row of each row_id is found by the same top-1 window as ``clean`` (the
+    smallest repaired values, ties broken by the raw text and then by a row number given
+    at the scan), which Spark limits per key inside each map task, so a row_id held by a
+    third of the table still sends one row per task; passing rows are then joined to
+    their key's kept row, a join adaptive execution splits when one key is hot. Nothing
+    ranks a whole group in one task.
 
     ``identity`` names columns of ``raw`` that identify each row stably, such as a file
     scan's ``_metadata.file_path`` and ``_metadata.row_index``; without it the row number
     is Spark's monotonically increasing id, stable only when ``raw`` is a plain scan.
     """
     ok = F.coalesce(parseable(), F.lit(False))
-    with_clean = raw.select(
+    typed = raw.select(
         *RAW_COLUMNS,
         (F.struct(*identity) if identity else F.monotonically_increasing_id()).alias("_uid"),
-        ok.alias("_ok"),
         *[F.when(ok, c).alias(f"_c_{n}") for c, n in zip(repaired_columns(), RAW_COLUMNS)],
+        ok.alias("_ok"),
     )
     dates_ok = dates_in_order(F.col("_c_order_date"), F.col("_c_ship_date"))
-    staged = with_clean.withColumn(
+    staged = typed.withColumn(
         "_stage", F.when(~F.col("_ok"), F.lit("unparseable")).when(~dates_ok, F.lit("bad_dates"))
     )
-    dropped = staged.where(F.col("_stage").isNotNull()).select(*RAW_COLUMNS, F.col("_stage").alias("reject_reason"))
-    passing = staged.where(F.col("_stage").isNull())
     order = [f"_c_{n}" for n in RAW_COLUMNS if n != "row_id"] + RAW_COLUMNS[1:] + ["_uid"]
-    # Nulls sort last, as in the clean ranking: each value is paired with a null flag.
-    key = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in order])
-    kept = passing.groupBy("row_id").agg(F.min(key).getField("_uid").getField("v").alias("_kept"))
-    dups = (
-        passing.join(kept, "row_id")
-        .where(F.col("_uid") != F.col("_kept"))
-        .select(*RAW_COLUMNS, F.lit("duplicate").alias("reject_reason"))
+    passing = staged.where(F.col("_stage").isNull()).select("row_id", *order)
+    kept = dedup(passing, "row_id", order).select("row_id", F.col("_uid").alias("_kept"))
+    reason = F.coalesce(
+        F.col("_stage"), F.when(F.col("_uid") != F.col("_kept"), F.lit("duplicate"))
+    )
+    return (
+        staged.join(kept, "row_id", "left")
+        .select(*RAW_COLUMNS, reason.alias("reject_reason"))
+        .where(F.col("reject_reason").isNotNull())
     )
-    return dropped.unionByName(dups)
 
 
 def reject_summary(rejects_df: DataFrame, raw_rows: DataFrame) -> DataFrame:

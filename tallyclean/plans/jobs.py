@@ -141,9 +141,7 @@ def dedup_by_row_id(spark: SparkSession, root: str) -> DataFrame:
 def cleaning_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every raw row left out of the clean table, with its reason. Rows are identified by
     their file and position, which stay the same however often the scan is repeated."""
-    raw = raw_table(spark, root).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos")
-    )
+    raw = read_table(spark, root, "order_lines_raw", spread=True, with_position=True)
     return C.rejects(raw, identity=["_file", "_pos"])
 
 
