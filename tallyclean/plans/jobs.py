@@ -51,6 +51,18 @@ def clean_table(spark: SparkSession, root: str) -> DataFrame:
     return C.clean(raw_table(spark, root, spread=True))
 
 
+def _publish_report(df: DataFrame, out: str, name: str, order: list | None = None) -> DataFrame:
+    """Save a report as a stage, export it as one ordered CSV file, and return the stored
+    rows in that order."""
+    spark = df.sparkSession
+    save_stage(df, out, name)
+    stored = read_stage(spark, out, name)
+    if order is not None:
+        publish(spark, out, f"{name}_csv",
+                lambda f: write_csv(stored, f"{f}/{name}.csv", order_by=order or None, single_file=True))
+    return stored.orderBy(*order) if order else stored
+
+
 # ---- quality listings and profile -------------------------------------------------------
 
 def _listing(defect_type: str):
@@ -78,13 +90,17 @@ def dq_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_flagged_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every (raw row, check) flag of the nine row-level checks."""
-    return Q.flagged_rows(raw_table(spark, root))
+    """Every (raw row, check) flag of the nine row-level checks, written to a quarantine
+    table and read back."""
+    out = job_dir(spark, "quality", root)
+    return _publish_report(Q.flagged_rows(raw_table(spark, root)), out, "flagged_rows")
 
 
 def profile_raw_quality(spark: SparkSession, root: str) -> DataFrame:
-    """The ten quality counts of the raw table, one row per check."""
-    return Q.profile(raw_table(spark, root))
+    """The ten quality counts of the raw table, one row per check; saved as the quality
+    summary table and exported as CSV ordered by defect type."""
+    out = job_dir(spark, "quality", root)
+    return _publish_report(Q.profile(raw_table(spark, root)), out, "dq_summary", [F.col("defect_type").asc()])
 
 
 # ---- column repairs -----------------------------------------------------------------
@@ -138,17 +154,22 @@ def dedup_by_row_id(spark: SparkSession, root: str) -> DataFrame:
     return C.dedup(C.keep_parseable(raw_table(spark, root)))
 
 
-def cleaning_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw row left out of the clean table, with its reason. Rows are identified by
-    their file and position, which stay the same however often the scan is repeated."""
+def _rejects(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "order_lines_raw", spread=True, with_position=True)
     return C.rejects(raw, identity=["_file", "_pos"])
 
 
+def cleaning_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row left out of the clean table, with its reason, written to a quarantine
+    table beside the clean table. Rows are identified by their file and position, which
+    stay the same however often the scan is repeated."""
+    return _publish_report(_rejects(spark, root), job_dir(spark, "clean_order_lines", root), "rejects")
+
+
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows left out of the clean table per reason, with their share of the raw rows."""
     raw = raw_table(spark, root)
-    return C.reject_summary(cleaning_rejects(spark, root), raw)
+    return C.reject_summary(_rejects(spark, root), raw)
 
 
 def label_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -185,11 +206,18 @@ def approx_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
-    return A.sales_by(clean_table(spark, root), "region")
+    """Sales, profit and margin per region, exported by total sales descending."""
+    order = [F.col("total_sales").desc_nulls_first(), F.col("region").asc_nulls_last()]
+    return _publish_report(A.sales_by(clean_table(spark, root), "region"), job_dir(spark, "reports", root),
+                           "sales_by_region", order)
 
 
 def profitability_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return A.profitability(clean_table(spark, root))
+    """Measures per category and sub-category, exported by total profit ascending."""
+    order = [F.col("total_profit").asc_nulls_last(), F.col("category").asc_nulls_last(),
+             F.col("sub_category").asc_nulls_last()]
+    return _publish_report(A.profitability(clean_table(spark, root)), job_dir(spark, "reports", root),
+                           "profitability_by_category", order)
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
@@ -209,8 +237,10 @@ def approx_monthly_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Dirty against clean totals, exported ordered by metric name."""
     raw = raw_table(spark, root, spread=True)
-    return A.business_summary(raw, C.clean(raw))
+    return _publish_report(A.business_summary(raw, C.clean(raw)), job_dir(spark, "reports", root),
+                           "business_summary", [F.col("metric_name").asc()])
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
