@@ -112,11 +112,8 @@ def _positive(c: str) -> Column:
 
 
 def _eligible(d: Defect) -> Column | None:
-    if d.action == "negate":
-        return _positive(d.column)
-    if d.action == "currency":
-        return _positive(d.column)
-    return None
+    """Negation and currency text only apply to values above zero; other kinds to any row."""
+    return _positive(d.column) if d.action in ("negate", "currency") else None
 
 
 def _candidates(canonical: DataFrame, plan: tuple[Defect, ...], seed: int) -> DataFrame:
