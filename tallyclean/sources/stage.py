@@ -11,6 +11,7 @@ storage retention policy removes them.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +45,12 @@ def _next_version(spark: SparkSession, root: str, name: str) -> str:
     latest = 0
     if fs.exists(base):
         for status in fs.listStatus(base):
-            n = status.getPath().getName()
-            if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit():
-                latest = max(latest, int(n[len(_PREFIX):]))
-    # Sequence numbers grow even when two saves start in the same millisecond.
-    return f"{_PREFIX}{max(latest + 1, int(time.time() * 1000)):020d}"
+            seq = status.getPath().getName()[len(_PREFIX):].split("-")[0]
+            if status.getPath().getName().startswith(_PREFIX) and seq.isdigit():
+                latest = max(latest, int(seq))
+    # Sequence numbers grow even when two saves start in the same millisecond; the random
+    # tail keeps two concurrent saves from ever choosing the same folder.
+    return f"{_PREFIX}{max(latest + 1, int(time.time() * 1000)):020d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_path(spark: SparkSession, root: str, name: str) -> str:
