@@ -23,8 +23,11 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False,
     df = spark.read.parquet(table_path(root, name))
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spread_out(df) if spread else df
+
+
+def spread_out(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over every core when it has fewer partitions than
+    cores; otherwise ``df`` itself."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
