@@ -32,11 +32,13 @@ def _slashes(t: Column) -> Column:
 
 
 def parse_by_shape(c: Column | str, shapes) -> Column:
-    """Trim, then read with the rearrangement of the first matching shape; other text is null."""
+    """Trim, then read with the rearrangement of the first matching shape; other text is
+    null. A well-shaped value that is no calendar date fails the job, whether or not the
+    session casts in ANSI mode."""
     t = F.trim(_col(c))
     out = None
     for pattern, to_iso in shapes:
-        parsed = to_iso(t).cast("date")
+        parsed = F.coalesce(to_iso(t).cast("date"), F.raise_error(F.concat(F.lit("not a calendar date: "), t)))
         out = F.when(t.rlike(pattern), parsed) if out is None else out.when(t.rlike(pattern), parsed)
     return out
 
