@@ -90,3 +90,18 @@ def test_plain_double_text(spark):
     got = [r[0] for r in df.select(N.plain_double_text("v")).collect()]
     assert got == ["124.5", "0.0", "3932.0", "0.0001", "12345678.0", "-2.5", None, "1349.845"]
     assert all(float(g) == v for g, v in zip(got, [124.5, 0.0, 3932.0, 0.0001, 12345678.0, -2.5]) if g)
+
+
+@pytest.mark.parametrize("value,fn", [
+    ("2024-02-30", parse_order_date),
+    ("12345678901", lambda c: N.parse_money(c, absolute=True)),
+    ("3000000000", N.parse_quantity),
+    ("100", N.parse_discount),
+])
+def test_impossible_values_fail_without_ansi_casts(spark, value, fn):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            one_col(spark, [value], fn)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
