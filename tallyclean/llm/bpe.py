@@ -91,3 +91,12 @@ def read_definition(folder: str | None, name: str = "word_bpe_49k.json") -> str:
     """The tokenizer file ``name`` of ``folder`` (default: the folder in TOKENIZER_DIR)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
+
+
+def digests(tokens: DataFrame) -> DataFrame:
+    """doc_id, n_tokens, and SHA-256 of the ids joined by blanks and of the decoded text."""
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return tokens.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.encode(ids, "UTF-8"), 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )
