@@ -137,10 +137,13 @@ def _compared(texts: DataFrame) -> DataFrame:
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for core, context, text in zip(batch["core"], batch["context"], batch["text"]):
-                starts = np.arange(len(text) - LEAST + 1)
-                hashes = substring_hashes(running_sums(np.frombuffer(text, np.uint8)), starts, starts + LEAST)
-                yield pd.DataFrame({"core": core, "context": context, "at": starts, "h": hashes.view(np.int64)})
+            for part in np.array_split(np.arange(len(batch)), len(batch) // 512 + 1):
+                rows, texts = batch.iloc[part], [np.frombuffer(t, np.uint8) for t in batch["text"].iloc[part]]
+                starts = [np.arange(len(t) - LEAST + 1) for t in texts]
+                hashes = [substring_hashes(running_sums(t), s, s + LEAST) for t, s in zip(texts, starts)]
+                each = [len(s) for s in starts]
+                yield pd.DataFrame({"core": np.repeat(rows["core"], each), "context": np.repeat(rows["context"], each),
+                                    "at": np.concatenate([*starts, []]), "h": np.concatenate([*hashes, np.zeros(0, np.uint64)]).view(np.int64)})
 
     many = sized.where(F.col("n") > _MOST_CONTEXTS).select("core", "context", "text").mapInPandas(passages, "core bigint, context bigint, at int, h bigint")
     repeated = many.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
@@ -160,10 +163,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, data in zip(batch["doc"], batch["data"]):
-                if len(data) >= LEAST:
-                    core, context, a, b = anchored_passages(data)
-                    yield pd.DataFrame({"core": core.view(np.int64), "context": context.view(np.int64), "doc": doc, "a": a, "b": b})
+            found = [anchored_passages(data) for data in batch["data"]]
+            core, context, a, b = (np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, np.uint64),) * 4
+            doc = np.repeat(batch["doc"].to_numpy(), [len(f[0]) for f in found])
+            yield pd.DataFrame({"core": core.view(np.int64), "context": context.view(np.int64), "doc": doc, "a": a, "b": b})
 
     long = rows.where(F.length("data") >= LEAST).select("doc", "data")
     places = kept(long.mapInPandas(anchored, "core bigint, context bigint, doc bigint, a int, b int"), "anchors")

@@ -79,7 +79,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], lower: bool, most_bytes: int) ->
         number += 1
 
 
-def word_blocks(docs: DataFrame, lower: bool = False, learn=None, kind=None, most_bytes: int = 32 << 20) -> DataFrame:
+def word_blocks(docs: DataFrame, lower: bool = False, learn=None, kind=None, most_bytes: int = 16 << 20) -> DataFrame:
     """``docs`` (doc_id, text) as blocks of about ``most_bytes`` of text, written to the
     shared folder so that every later step reads the same blocks.
 
