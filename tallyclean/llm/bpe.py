@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyclean.llm.word_table import block_words, read_off, word_blocks
+from tallyclean.llm.word_table import block_words, gathered, read_off, unpack, word_blocks
 
 TOKENS = "doc_id bigint, ids array<int>, decoded string"
 
@@ -41,22 +41,25 @@ def id_to_piece(definition: str) -> np.ndarray:
 
 
 def encode_words(words: DataFrame, definition: str) -> DataFrame:
-    """``words`` (block, at, word) with the ids of each word as text, each distinct word
+    """``words`` (block, at, word) with the ids of each word, each distinct word
     encoded once: all rows of a word are dealt to one task, which keeps what it has encoded."""
     shared = words.sparkSession.sparkContext.broadcast(definition)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = load_tokenizer(shared.value), {}
-        for batch in batches:
-            column = batch.column("word").to_pylist()
+        for piece in (piece for batch in batches for piece in batch.column("piece")):
+            rows = unpack(piece.as_py())
+            column = rows["word"].to_pylist()
             new = list({w for w in column if w not in known})
             for start in range(0, len(new), 4096):
                 part = new[start:start + 4096]
                 found = tokenizer.encode_batch([w.decode("utf-8") for w in part], add_special_tokens=False)
-                known.update(zip(part, (" ".join(map(str, e.ids)) for e in found)))
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("at"), pa.array([known[w] for w in column], pa.string())], ["block", "at", "ids"])
+                known.update(zip(part, (e.ids for e in found)))
+            yield pa.RecordBatch.from_arrays([rows["block"].combine_chunks(), rows["at"].combine_chunks(), pa.array([known[w] for w in column], pa.list_(pa.int32()))], ["block", "at", "ids"])
 
-    return words.select("block", "at", "word").repartition("word").mapInArrow(encoded, "block bigint, at int, ids string")
+    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = gathered(words.select(F.pmod(F.hash("word"), F.lit(parts)).alias("part"), "block", "at", "word"), "part", "word")
+    return dealt.repartition(parts, "key").mapInArrow(encoded, "block bigint, at int, ids array<int>")
 
 
 def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
@@ -70,21 +73,23 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     blocks = word_blocks(docs)
     pieces = docs.sparkSession.sparkContext.broadcast(id_to_piece(definition))
 
-    def finish(found: pd.DataFrame, texts: list) -> pd.DataFrame:
-        ids = [np.array(x.split(), np.int32) for x in found["ids"]]
-        lengths = np.array([len(x) for x in ids], np.int64)
-        flat = np.concatenate([*ids, np.zeros(0, np.int32)])
+    def reader(found: pa.Table | None):
+        ids = pa.array([], pa.list_(pa.int32())) if found is None else found["ids"].combine_chunks()
+        flat, lengths = ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()).astype(np.int64)
         starts = np.cumsum(lengths) - lengths
-        rows = []
-        for doc_id, refs in texts:
-            n = lengths[refs]
-            ends = np.cumsum(n)
-            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[refs] - (ends - n), n)
-            own = flat[places]
-            rows.append((doc_id, own, " ".join(pieces.value[own])))
-        return pd.DataFrame(rows, columns=["doc_id", "ids", "decoded"])
-
-    return read_off(blocks, encode_words(block_words(blocks), definition), finish, TOKENS)
+
+        def texts(docs: list) -> pd.DataFrame:
+            rows = []
+            for doc_id, refs in docs:
+                n = lengths[refs]
+                ends = np.cumsum(n)
+                own = flat[np.arange(n.sum()) + np.repeat(starts[refs] - (ends - n), n)]
+                rows.append((doc_id, own, " ".join(pieces.value[own])))
+            return pd.DataFrame(rows, columns=["doc_id", "ids", "decoded"])
+
+        return texts
+
+    return read_off(blocks, encode_words(block_words(blocks), definition), reader, TOKENS)
 
 
 def read_definition(folder: str | None, name: str = "word_bpe_49k.json") -> str:

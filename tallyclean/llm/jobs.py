@@ -56,16 +56,16 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def labelled_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Documents with a toxicity label, without the held-out quarter."""
-    labels = read_table(spark, root, "labels").where(bucket_of("doc_id", 4) != 2).select("doc_id", "toxic")
-    return read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """A model fitted on the labelled documents that are not in the held-out quarter."""
+    labels = read_table(spark, root, "labels").where(bucket_of("doc_id", 4) != 2)
+    return toxicity.train_toxicity(read_table(spark, root, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is toxic, and the prediction at 0.3."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(labelled_texts(spark, root)))
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, root))
     return scored.select("doc_id", (bucket_of("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

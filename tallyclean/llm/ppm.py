@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyclean.llm.shared_tables import kept
 from tallyclean.llm.word_table import block_words, read_off, word_blocks
 from tallyclean.sources.workspace import checkpoint_root
 
@@ -152,11 +153,12 @@ def score_texts(docs: DataFrame, learn: Column, kind: Column | None = None, kind
     blocks = word_blocks(docs, lower=True, learn=learn, kind=kind)
     words = block_words(blocks)
     by_kind = F.array(*[F.sum(F.when(F.col("kind") == k, F.col("learned")).otherwise(0)) for k in range(kinds)])
-    counts = words.groupBy("word").agg(F.sum("learned").alias("c"), by_kind.alias("by_kind")).checkpoint()
+    counts = words.groupBy("word").agg(F.sum("learned").alias("c"), by_kind.alias("by_kind"))
+    counts = kept(counts, "word-counts")
     ends = {r["k"]: r["count"] for r in docs.where(learn).groupBy(kind.alias("k")).count().collect()}
-    texts = sum(ends.values())
+    texts_learned = sum(ends.values())
     distinct, total = counts.where("c > 0").agg(F.count(F.lit(1)), F.coalesce(F.sum("c"), F.lit(0))).first()
-    known, trained = distinct + (texts > 0), total + texts
+    known, trained = distinct + (texts_learned > 0), total + texts_learned
     tries = [t for t in train_tries(counts, [ends.get(k, 0) for k in range(kinds)], order) if t]
     tries = tries or [ContextTrie.of(np.array([TEXT_END | 1 << 56]), np.array([1]), 0)]
     shares = np.log10([t.counts.max() for t in tries])
@@ -171,20 +173,26 @@ def score_texts(docs: DataFrame, learn: Column, kind: Column | None = None, kind
 
     scored = counts.select("word", "c").mapInArrow(coded, "word binary, c bigint, log10 array<float>")
     answers = words.select("block", "at", "word").join(scored, "word").select("block", "at", "c", "log10")
-    end_base, size = np.log10(texts + 1), np.log10(trained + known + 1)
+    end_base, size = np.log10(texts_learned + 1), np.log10(trained + known + 1)
     start = shares + np.array([t.log10_end() for t in tries])
 
-    def finish(found: pd.DataFrame, rows: list) -> pd.DataFrame:
-        c, log10 = found["c"].to_numpy(), np.array(found["log10"].tolist(), float).reshape(-1, len(start))
-        base, seen, values = np.log10(c + 1.0), c > 0, []
-        for doc_id, refs in rows:
-            each = start + log10[refs].sum(axis=0)
-            mixed = each.max() + np.log10(np.sum(10 ** (each - each.max())))
-            n = len(refs) + 1
-            values.append((doc_id, n, int(seen[refs].sum()) + (texts > 0), base[refs].sum() + end_base - n * size, mixed))
-        return pd.DataFrame(values, columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    return read_off(blocks, answers, finish, SCORES).withColumn("train_tokens", F.lit(trained).cast("bigint"))
+    def reader(found: pa.Table | None):
+        c = np.zeros(0, np.int64) if found is None else found["c"].to_numpy()
+        log10 = np.zeros((0, len(start))) if found is None else found["log10"].combine_chunks().flatten().to_numpy().reshape(-1, len(start))
+        base, seen = np.log10(c + 1.0), c > 0
+
+        def texts(docs: list) -> pd.DataFrame:
+            values = []
+            for doc_id, refs in docs:
+                each = start + log10[refs].sum(axis=0, dtype=float)
+                mixed = each.max() + np.log10(np.sum(10 ** (each - each.max())))
+                n = len(refs) + 1
+                values.append((doc_id, n, int(seen[refs].sum()) + (texts_learned > 0), base[refs].sum() + end_base - n * size, mixed))
+            return pd.DataFrame(values, columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+        return texts
+
+    return read_off(blocks, answers, reader, SCORES).withColumn("train_tokens", F.lit(trained).cast("bigint"))
 
 
 def most_common(docs: DataFrame, column: str, kinds: int = 8) -> Column:

@@ -124,19 +124,19 @@ def fit_model(texts: list[tuple[str | None, int]], weights: tuple[float, float]
     return ToxicityModel(*_contents(texts), beta=beta)
 
 
-def train_toxicity(labelled: DataFrame, sample: int = 3000) -> ToxicityModel:
-    """Fit on ``labelled`` (doc_id, text, toxic), at most ``sample`` toxic and twice as many
-    ordinary rows, chosen by a hash of the id. Rows without a label are not used."""
-    rows = labelled.where(F.col("toxic").isin(0, 1)).withColumn("toxic", F.col("toxic").cast("int"))
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    texts, weights = [], [1.0, 1.0]
-    for label in (0, 1):
-        most = sample * (2 - label)
-        part = rows.where(F.col("toxic") == label).select("doc_id", "text", F.xxhash64(F.lit(11), "doc_id").alias("h")).orderBy("h", "doc_id", "text").limit(most).collect()
-        weights[label] = counts.get(label, 0) / max(1, len(part))
-        texts += [(r["h"], r["text"], label) for r in part]
-    texts.sort(key=lambda r: (r[0], r[2]))
-    return fit_model([(text, label) for _, text, label in texts], tuple(weights))
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> ToxicityModel:
+    """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks: at most
+    ``sample`` toxic and twice as many ordinary ids, chosen by a hash. Only their ids travel to
+    the texts. Labels other than 0 and 1 are not used; without labels nothing is toxic."""
+    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    known = known.withColumn("h", F.xxhash64(F.lit(11), "doc_id"))
+    total = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    chosen = [known.where(F.col("toxic") == label).orderBy("h", "doc_id").limit(sample * (2 - label)) for label in (0, 1)]
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("h", "text", "toxic").toArrow()
+    found = found.sort_by("h")
+    texts = list(zip(found["text"].to_pylist(), found["toxic"].to_pylist()))
+    weights = tuple(total.get(label, 0) / max(1, min(total.get(label, 0), sample * (2 - label))) for label in (0, 1))
+    return fit_model(texts, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:

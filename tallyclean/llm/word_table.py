@@ -79,19 +79,22 @@ def _blocks(batches: Iterator[pa.RecordBatch], lower: bool, most_bytes: int) ->
         number += 1
 
 
-def word_blocks(docs: DataFrame, lower: bool = False, learn=None, kind=None, most_bytes: int = 16 << 20) -> DataFrame:
+def word_blocks(docs: DataFrame, lower: bool = False, learn=None, kind=None, most_bytes: int = 32 << 20) -> DataFrame:
     """``docs`` (doc_id, text) as blocks of about ``most_bytes`` of text, written to the
-    shared folder so that every later step reads the same blocks.
+    shared folder so that every later step reads the same blocks. They are bucketed by block:
+    answers come to them, and they need no shuffle.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased if ``lower``.
     ``learn`` is a condition on ``docs``; ``learned`` counts each word in the rows it holds for.
     ``kind`` is a small number per row, such as of its language; a block has rows of one kind.
     """
     spark = docs.sparkSession
-    folder = f"{checkpoint_root(spark)}/tallyclean/word-blocks-{uuid.uuid4().hex}"
+    name = f"word_blocks_{uuid.uuid4().hex}"
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(F.lit(False) if learn is None else learn, F.lit(False)).alias("learn"), (F.lit(0) if kind is None else kind).cast("int").alias("kind"))
-    rows.mapInArrow(lambda batches: _blocks(batches, lower, most_bytes), BLOCK).write.option("compression", "zstd").parquet(folder)
-    return spark.read.schema(BLOCK).parquet(folder)
+    blocks = rows.mapInArrow(lambda batches: _blocks(batches, lower, most_bytes), BLOCK)
+    writer = blocks.write.format("parquet").option("compression", "zstd").option("path", f"{checkpoint_root(spark)}/tallyclean/{name}")
+    writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name)
+    return spark.table(name)
 
 
 def block_words(blocks: DataFrame) -> DataFrame:
@@ -100,18 +103,56 @@ def block_words(blocks: DataFrame) -> DataFrame:
     return words.select("block", "kind", "at", F.col("w.words").alias("word"), F.col("w.learned").alias("learned"))
 
 
-def read_off(blocks: DataFrame, answers: DataFrame, finish: Callable[[pd.DataFrame, list], pd.DataFrame], schema: str) -> DataFrame:
+def gathered(rows: DataFrame, key: str, order: str, most_rows: int = 200_000) -> DataFrame:
+    """``rows`` as (key, piece): for each key that a task meets, its rows in one compressed
+    piece, sorted by ``order``. Pieces take far less room in a shuffle than their rows."""
+    def packed(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(waiting).sort_by([(key, "ascending"), (order, "ascending")]).combine_chunks()
+        keys, data = table[key].to_numpy(), []
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(table.slice(start, end - start))
+            data.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([pa.array(keys[starts]), pa.array(data, pa.binary())], ["key", "piece"])
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            held += len(batch)
+            if held >= most_rows:
+                yield packed(waiting)
+                waiting, held = [], 0
+        if held:
+            yield packed(waiting)
+
+    return rows.mapInArrow(pieces, f"key {rows.schema[key].dataType.simpleString()}, piece binary")
+
+
+def unpack(piece: bytes) -> pa.Table:
+    return pa.ipc.open_stream(piece).read_all()
+
+
+def read_off(blocks: DataFrame, answers: DataFrame, reader: Callable[[pa.Table], Callable[[list], pd.DataFrame]], schema: str, most_words: int = 50_000) -> DataFrame:
     """Bring ``answers`` (block, at, ...) back to the documents of each block.
 
-    ``finish`` gets a block's answers in the order of its word numbers and a list of (doc_id,
-    word numbers) and returns rows of ``schema``.
+    ``reader`` gets a block's answers in the order of its word numbers. It returns a function
+    from a list of (doc_id, word numbers) to rows of ``schema``, which is called for a few
+    documents at a time, so that a block's results are never held together.
     """
-    def joined(own: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        found = found.sort_values("at", ignore_index=True)
-        docs = []
-        for row in own.itertuples():
-            docs += zip(row.doc_id, np.split(unpack_refs(row.refs), np.cumsum(row.n_words)[:-1]))
-        return finish(found, docs)
-
+    found = gathered(answers, "block", "at").groupBy(F.col("key").alias("block")).agg(F.collect_list("piece").alias("pieces"))
     packed = blocks.select(F.col("block").alias("packed"), "doc_id", "n_words", "refs")
-    return packed.groupBy("packed").cogroup(answers.groupBy("block")).applyInPandas(joined, schema)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                pieces = [] if row.pieces is None else [unpack(p) for p in row.pieces]
+                texts = reader(pa.concat_tables(pieces).sort_by("at") if pieces else None)
+                refs, ends = unpack_refs(row.refs), np.cumsum(row.n_words)
+                part = (ends - row.n_words) // most_words
+                for docs in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(part)) + 1):
+                    yield texts([(row.doc_id[i], refs[ends[i] - row.n_words[i]:ends[i]]) for i in docs])
+
+    return packed.join(found, F.col("packed") == F.col("block"), "left").select("doc_id", "n_words", "refs", "pieces").mapInPandas(read, schema)
