@@ -54,14 +54,18 @@ def plain_double_text(c: Column | str) -> Column:
     """A double as the shortest decimal that reads back as the same double, in plain
     notation with at least one digit after the point ('124.5', '0.0', '0.0001').
 
-    Java prints very small and very large doubles in scientific notation; those are
-    re-expanded through an exact decimal. Trailing zeros after the first fraction digit
-    are dropped.
+    Java prints very small and very large doubles in scientific notation; their digits are
+    moved to their places as text, so none is lost. Trailing zeros after the first fraction
+    digit are dropped.
     """
     x = _col(c)
     s = x.cast("string")
-    expanded = F.regexp_replace(s.cast("decimal(38,19)").cast("string"), r"0+\z", "")
-    plain = F.when(s.contains("E"), expanded).otherwise(s)
+    part = lambda i: F.regexp_extract(s, r"^(-?)([0-9])\.([0-9]*?)0*E(-?[0-9]+)\z", i)
+    digits, exponent = F.concat(part(2), part(3)), part(4).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    large = F.concat(whole, F.lit("."), F.substring(digits, exponent + 2, F.length(digits)))
+    plain = F.when(exponent.isNull(), s).otherwise(F.concat(part(1), F.when(exponent < 0, small).otherwise(large)))
     plain = F.regexp_replace(plain, r"(\.[0-9]*?)0+\z", "$1")
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(
         F.regexp_replace(plain, r"\.\z", ".0")

@@ -67,15 +67,13 @@ def dates_in_order(order_date: Column, ship_date: Column) -> Column:
 
 def keep_valid_dates(raw: DataFrame) -> DataFrame:
     """Raw rows whose two dates parse and ship on or after the order date."""
-    return raw.where(dates_in_order(parse_order_date("order_date"), parse_ship_date("ship_date")))
+    order_date, ship_date = parse_order_date("order_date"), parse_ship_date("ship_date")
+    both = F.forall(F.array(order_date, ship_date), lambda d: d.isNotNull())  # parses both: neither hides an impossible date
+    return raw.where(both & dates_in_order(order_date, ship_date))
 
 
-def repaired_columns(guard: Column | None = None) -> list[Column]:
-    """The 21 clean columns computed from raw text, in clean-table order.
-
-    With ``guard``, dates are parsed only where it holds, so a row already rejected by
-    the parse guards can never fail the job on an impossible date.
-    """
+def repaired_columns() -> list[Column]:
+    """The 21 clean columns computed from raw text, in clean-table order."""
     out: dict[str, Column] = {"row_id": F.col("row_id")}
     for c in ID_COLUMNS:
         out[c] = normalize_id(c)
@@ -86,9 +84,6 @@ def repaired_columns(guard: Column | None = None) -> list[Column]:
     out["postal_code"] = normalize_postal("postal_code")
     out["order_date"] = parse_order_date("order_date")
     out["ship_date"] = parse_ship_date("ship_date")
-    if guard is not None:
-        out["order_date"] = F.when(guard, out["order_date"])
-        out["ship_date"] = F.when(guard, out["ship_date"])
     out["sales"] = parse_money("sales", absolute=True)
     out["profit"] = parse_money("profit", absolute=False)
     out["quantity"] = parse_quantity("quantity")
@@ -133,19 +128,10 @@ def clean_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def clean(raw: DataFrame) -> DataFrame:
     """The clean table: parse guards, repairs, date filter, then one row per row_id.
 
-    Written as one projection and one ranked window: rows that pass every test rank
-    before the others of their row_id, so the kept row is the first passing one and a
-    key with no passing row drops out. The tests then run after the exchange, in every
-    partition, rather than in the scan. Constraints are not enforced here;
-    ``validate.enforce`` does that before publishing.
+    Rows that fail a test are left out before the shuffle. Constraints are not enforced
+    here; ``validate.enforce`` does that before publishing.
     """
-    ok = parseable()
-    typed = raw.select(*repaired_columns(guard=ok), ok.alias("_ok"))
-    passing = F.col("_ok") & dates_in_order(F.col("order_date"), F.col("ship_date"))
-    order = [passing.desc()] + _survivor_order([c for c in RAW_COLUMNS if c != "row_id"])
-    w = Window.partitionBy("row_id").orderBy(*order)
-    ranked = typed.withColumn("_pass", passing).withColumn("_rank", F.row_number().over(w))
-    return ranked.where((F.col("_rank") == 1) & F.col("_pass")).select(*RAW_COLUMNS)
+    return dedup(clean_rows(raw)).select(*RAW_COLUMNS)
 
 
 def rejects(raw: DataFrame, identity: list[str] | None = None) -> DataFrame:

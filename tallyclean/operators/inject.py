@@ -179,7 +179,7 @@ def _apply(action: str, c: Column, seed: int, kind: str) -> Column:
     if action == "negate":
         return F.concat(F.lit("-"), c)
     if action == "currency":
-        cents = F.round(c.cast("decimal(38,10)"), 2)
+        cents = F.round(c.cast("decimal(38,20)"), 2)
         return F.concat(F.lit("$"), F.format_number(cents, 2))
     if action == "marker":
         return _marker(seed, kind)

@@ -219,7 +219,7 @@ def approx_monthly_orders(clean: DataFrame) -> DataFrame:
 def _dirty_amount(name: str) -> Column:
     """Raw amount without '$' and ',', untrimmed, when it is a plain signed number."""
     digits = F.translate(F.col(name), "$,", "")
-    return F.when(digits.rlike(SIGNED_NUMBER), digits.cast("decimal(14,4)"))
+    return F.when(digits.rlike(SIGNED_NUMBER), digits.cast("decimal(38,4)"))
 
 
 def business_summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
@@ -271,7 +271,7 @@ def run_summary(raw: DataFrame, clean: DataFrame, dq: DataFrame) -> DataFrame:
     digits = F.translate(F.col("sales"), "$,", "")
     is_number = digits.rlike(GENERAL_NUMBER)
     dirty = raw.agg(
-        F.sum(F.when(is_number, F.trim(digits).cast("decimal(38,12)"))).alias("_dirty"),
+        F.sum(F.when(is_number, F.trim(digits).cast("decimal(38,7)"))).alias("_dirty"),
         F.count_if(F.col("sales").isNotNull() & ~is_number).alias("_bad"),
     ).select(F.when(F.col("_bad") == 0, _money(F.col("_dirty"))).cast(TOTAL).alias("dirty_sales"))
     cleaned = clean.agg(

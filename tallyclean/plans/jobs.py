@@ -28,7 +28,7 @@ from tallyclean.sources.feed import load_feed, load_feed_with_files
 from tallyclean.sources.files import read_csv_file, read_manifest, write_csv, write_manifest
 from tallyclean.sources.stage import publish, read_stage, save_stage
 from tallyclean.sources.tables import read_table
-from tallyclean.sources.workspace import job_dir, new_run_dir
+from tallyclean.sources.workspace import job_dir
 from tallyclean.streaming.clean_stream import start_clean
 from tallyclean.streaming.feed_stream import start_feed_load
 from tallyclean.streaming.profile_stream import current_profile, start_profile
@@ -421,22 +421,22 @@ def rerun_after_abort(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_feed_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Every export file merged, in arrival order, into a new clean table by row key."""
-    return merge_feed(feed_table(spark, root), new_run_dir(spark, "incremental_feed_merge"))
+    """Every export file merged, in arrival order, into the clean table by row key. A
+    second call merges only files that are new since."""
+    return merge_feed(feed_table(spark, root), job_dir(spark, "incremental_feed_merge", root))
 
 
 # ---- streaming --------------------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    return (
-        spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1).parquet(root)
-    )
+    """The table ``name`` as a stream, one file at a time, whether it is one file or a folder
+    of part files: a stream accepts a single file only through a pattern that matches it."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_load_feed(spark: SparkSession, root: str) -> DataFrame:
     """The feed loaded by a streaming query into the raw table, read back when done."""
-    out = new_run_dir(spark, "stream_load_feed")
+    out = job_dir(spark, "stream_load_feed", root)
     records = _stream_of(spark, root, "feed_records", feed_table(spark, root).schema)
     start_feed_load(records, f"{out}/raw", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/raw").select(*RAW_COLUMNS)
@@ -444,7 +444,7 @@ def stream_load_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """The clean table kept by a streaming query over the raw lines, read back when done."""
-    out = new_run_dir(spark, "stream_clean_order_lines")
+    out = job_dir(spark, "stream_clean_order_lines", root)
     raw = _stream_of(spark, root, "order_lines_raw", RAW_SCHEMA)
     start_clean(raw, f"{out}/clean", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/clean").select(*RAW_COLUMNS)
@@ -452,7 +452,7 @@ def stream_clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     """The ten quality counts kept by streaming queries over the raw lines."""
-    out = new_run_dir(spark, "stream_quality_profile")
+    out = job_dir(spark, "stream_quality_profile", root)
     raw = _stream_of(spark, root, "order_lines_raw", RAW_SCHEMA)
     for q in start_profile(raw, f"{out}/counts", f"{out}/checkpoint"):
         q.awaitTermination()

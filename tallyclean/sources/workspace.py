@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +35,3 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     run, so a rerun publishes over the previous run's outputs, and apart for other inputs."""
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tallyclean/{job}/{tag}"
-
-
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run has used, under the checkpoint root: for jobs that keep
-    progress (streaming checkpoints, merge ledgers) and should start from nothing."""
-    return f"{checkpoint_root(spark)}/tallyclean/{job}/run-{uuid.uuid4().hex}"

@@ -3,39 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyclean.sources.feed import parse_records
 
 
-def parsed_stream(records: DataFrame, late: str = "30 days") -> DataFrame:
-    """Raw rows from a stream of feed records (file_name, record_no, received_at, record).
-
-    Headers are skipped and records parsed exactly as in the batch load; copies of one
-    (file_name, record_no) record are dropped, with state kept only until the arrival-time
-    watermark passes ``late``.
-    """
-    arrived = records.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-    once = arrived.withWatermark("_arrived", late).dropDuplicates(["file_name", "record_no", "_arrived"])
-    return parse_records(once.drop("_arrived"))
-
-
 def start_feed_load(records: DataFrame, raw_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append parsed records to the Parquet raw table at ``raw_path``.
 
     The file sink commits each micro-batch once in its log, and the checkpoint holds the
-    source offsets, so a restart neither repeats nor skips a record. A malformed record
-    fails its batch, which is then not committed.
+    source offsets, so a restart neither repeats nor skips a record, however late its file
+    arrives. Headers are skipped as in the batch load. A malformed record fails its batch, which is then not committed.
     """
     writer = (
-        parsed_stream(records).writeStream.format("parquet")
+        parse_records(records).writeStream.format("parquet")
         .option("path", raw_path).option("checkpointLocation", checkpoint).outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def with_arrival_order(records: DataFrame) -> DataFrame:
-    """The feed ordered by arrival, for sources that replay a stored feed."""
-    return records.orderBy(F.col("received_at"), F.col("file_name"), F.col("record_no"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 
+from pyspark.sql import functions as F
+
 from tallyclean.operators import clean as C
 from tallyclean.operators import quality as Q
+from tallyclean.plans import jobs
 from tallyclean.schema import RAW_SCHEMA
 from tallyclean.sources.feed import load_feed
 from tallyclean.streaming.clean_stream import start_clean
@@ -13,8 +16,7 @@ from tallyclean.streaming.profile_stream import current_profile, start_profile
 
 
 def stream_of(spark, root, name, schema):
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(root))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/{name}.parque[t]")
 
 
 def test_stream_clean_equals_batch_and_restarts(spark, data_dir, scratch):
@@ -46,3 +48,18 @@ def test_stream_load_equals_batch(spark, data_dir, scratch):
     start_feed_load(records, f"{scratch}/raw", f"{scratch}/cp").awaitTermination()
     got = sorted(map(repr, spark.read.parquet(f"{scratch}/raw").collect()))
     assert got == sorted(map(repr, load_feed(batch).collect()))
+
+
+def test_streams_read_every_part_and_late_files(spark, data_dir, scratch):
+    """A table of several part files, one of them dated years after the others, is read whole,
+    and a second call goes on from the first."""
+    small = f"{data_dir}/sf0.001"
+    feed = spark.read.parquet(f"{small}/feed_records.parquet")
+    late = F.when(F.crc32("file_name") % 3 == 0, F.col("received_at") + F.expr("interval 3 years")).otherwise(F.col("received_at"))
+    feed.withColumn("received_at", late).repartition(3, "file_name").write.parquet(f"{scratch}/feed_records.parquet")
+    spark.read.parquet(f"{small}/order_lines_raw.parquet").repartition(3).write.parquet(f"{scratch}/order_lines_raw.parquet")
+    for _ in range(2):
+        assert jobs.stream_load_feed(spark, scratch).count() == jobs.load_raw_csv(spark, scratch).count() > 0
+        assert jobs.stream_clean_order_lines(spark, scratch).count() == jobs.dedup_by_row_id(spark, scratch).join(
+            C.clean(spark.read.parquet(f"{scratch}/order_lines_raw.parquet")).select("row_id"), "row_id").count()
+        assert sorted(jobs.stream_quality_profile(spark, scratch).collect()) == sorted(jobs.profile_raw_quality(spark, scratch).collect())
