@@ -165,7 +165,7 @@ def audited_links(graph: SmallWorld, vectors: np.ndarray, queries: np.ndarray, c
         beam = min(2 * beam, len(vectors))
 
 
-def near_vectors(embeddings: DataFrame, cosine: float = 0.9, shard_rows: int = 32768, block_rows: int = 2048, recall: float = 0.99) -> DataFrame:
+def near_vectors(embeddings: DataFrame, cosine: float = 0.9, shard_rows: int = 32768, block_rows: int = 8192, recall: float = 0.99) -> DataFrame:
     """Links between the rows of ``embeddings`` (vec_id, embedding) with a cosine of at least ``cosine``.
 
     Returns vec_id, n_links (other rows linked directly), component_id (the smallest vec_id
@@ -184,7 +184,9 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9, shard_rows: int = 3
         .withColumn("size", F.size("vector")).checkpoint()
     )
     counts = {r["size"]: r["count"] for r in classes.groupBy("size").count().collect()}
-    number = lambda rows_each: F.pmod(F.xxhash64(F.lit(rows_each), "id"), F.coalesce(*[F.when(F.col("size") == s, -(-c // rows_each)) for s, c in counts.items()], F.lit(1)))
+    parts = lambda rows_each: F.coalesce(*[F.when(F.col("size") == s, -(-c // rows_each)) for s, c in counts.items()], F.lit(1)).cast("int")
+    number = lambda rows_each: F.pmod(F.xxhash64(F.lit(rows_each), "id"), parts(rows_each)).cast("int")
+    each = lambda rows_each: F.explode(F.sequence(F.lit(0), parts(rows_each) - 1))
     packed = F.collect_list(F.struct("id", "n", "vector"))
     shards = classes.groupBy("size", number(shard_rows).alias("shard")).agg(packed.alias("rows"))
     blocks = classes.groupBy("size", number(block_rows).alias("block")).agg(packed.alias("queries"))
@@ -196,20 +198,20 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9, shard_rows: int = 3
         for batch in batches:
             for row in batch.itertuples():
                 vectors = matrix(row.rows)
-                index = (SmallWorld.of(vectors), vectors, np.array([r["id"] for r in row.rows]), np.array([r["n"] for r in row.rows]))
-                yield pd.DataFrame({"size": [row.size], "index": [pickle.dumps(index)]})
+                graph = SmallWorld.of(vectors)
+                graph.vectors = None  # made again from the vectors beside it
+                index = (graph, vectors, np.array([r["id"] for r in row.rows]), np.array([r["n"] for r in row.rows]))
+                yield pd.DataFrame({"size": [row.size], "shard": [row.shard], "index": [pickle.dumps(index)]})
 
-    indexes = shards.mapInPandas(built, "size int, index binary").checkpoint()
+    indexes = shards.mapInPandas(built, "size int, shard int, index binary").checkpoint()
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pickle
 
-        last, index = None, None
         for batch in batches:
             for row in batch.itertuples():
-                if row.index != last:
-                    last, index = row.index, pickle.loads(row.index)
-                graph, vectors, ids, times = index
+                graph, vectors, ids, times = pickle.loads(row.graph)
+                graph.vectors = vectors.astype(np.float32)
                 queries, own = matrix(row.queries), np.array([r["id"] for r in row.queries])
                 q, v = audited_links(graph, vectors, queries, cosine, recall)
                 other = own[q] != ids[v]
@@ -219,7 +221,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.9, shard_rows: int = 3
                 linked = links > 0
                 yield pd.DataFrame({"a": np.concatenate([own[linked], a]), "b": np.concatenate([own[linked], b]), "links": np.concatenate([links[linked], np.zeros(len(a), np.int64)])})
 
-    found = blocks.repartition("size", "block").join(indexes, "size").select("queries", "index").mapInPandas(searched, "a bigint, b bigint, links bigint").checkpoint()
+    meetings = blocks.withColumn("shard", each(shard_rows)).join(indexes.withColumn("block", each(block_rows)), ["size", "shard", "block"])
+    found = meetings.select("queries", F.col("index").alias("graph")).mapInPandas(searched, "a bigint, b bigint, links bigint").checkpoint()
     direct = found.where("links > 0").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     reached = components(found.where("a <> b").select("a", "b"))
     of_class = classes.join(direct, "id", "left").join(reached, "id", "left").select(
