@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyclean.llm.byte_hashes import mix, running_sums, substring_hashes
-from tallyclean.llm.shared_tables import kept, marked
+from tallyclean.llm.shared_tables import kept, marked, short_batches
 
 LEAST, CORE = 400, 200
 #: Contexts of one anchor that are compared in one task; more are dealt out by passage.
@@ -159,6 +159,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     go. Null texts count as empty, and texts shorter than a passage stay whole. Repeated
     rows are copies of each other and lose all their passages.
     """
+    short_batches(docs.sparkSession)
     rows = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data")).withColumn("doc", F.xxhash64("doc_id", "data"))
 
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyclean.sources.workspace import checkpoint_root
 
 
+def short_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
+    """Let the session hand rows to Python in batches of about ``most_bytes``, unless it sets
+    a bound of its own: a batch counted in rows alone grows with the length of the texts."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(most_bytes))
+
+
 def kept(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the session's shared folder and read back, compactly compressed:
     later steps read it again instead of working it out again, also after a lost executor."""

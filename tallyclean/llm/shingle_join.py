@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyclean.llm.byte_hashes import mix, word_hashes
 from tallyclean.llm.components import components
+from tallyclean.llm.shared_tables import short_batches
 from tallyclean.sources.workspace import checkpoint_root
 
 ORDERS = 16
@@ -196,6 +197,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
+    short_batches(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = texts.mapInPandas(_sketches, "doc_id bigint, n bigint, whole binary, bits binary, least array<bigint>").checkpoint()
     first = F.min_by(F.struct("bits", "least"), "doc_id")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyclean.llm import logistic
+from tallyclean.llm.shared_tables import short_batches
 
 _CODES = np.random.default_rng(7).integers(0, 256, (256, 4), dtype=np.uint8)
 #: Letters are lower-cased; digits, punctuation and control characters become blanks.
@@ -144,6 +145,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
 
     Null and empty texts count as texts without telling windows. The whole text is scored.
     """
+    short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

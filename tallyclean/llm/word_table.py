@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyclean.llm.shared_tables import short_batches
 from tallyclean.sources.workspace import checkpoint_root
 
 BLOCK = "block bigint, kind int, doc_id array<bigint>, n_words array<int>, refs binary, words array<binary>, learned array<bigint>"
@@ -89,6 +90,7 @@ def word_blocks(docs: DataFrame, lower: bool = False, learn=None, kind=None, mos
     ``kind`` is a small number per row, such as of its language; a block has rows of one kind.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     name = f"word_blocks_{uuid.uuid4().hex}"
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(F.lit(False) if learn is None else learn, F.lit(False)).alias("learn"), (F.lit(0) if kind is None else kind).cast("int").alias("kind"))
     blocks = rows.mapInArrow(lambda batches: _blocks(batches, lower, most_bytes), BLOCK)
