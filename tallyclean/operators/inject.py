@@ -1,14 +1,12 @@
 """Repeatable defect injection into a typed source table, for testing cleaning jobs.
 
 Every draw is decided by hashing (seed, defect kind, row key), so the picks do not depend
-on partitioning, row order or which other defects are drawn. Exact-count draws take the
-n eligible rows with the smallest hash: one scan emits a candidate per (row, kind), Spark
-keeps the per-kind top n inside each map task (a partial window limit) and only those
-few rows are shuffled. The picks, bounded by the plan's counts, are broadcast back and
-applied in a single projection; copies are emitted by the same projection.
-
-For tables where exact counts would gather too many picks, ``corrupt_by_rate`` draws
-each eligible cell independently with probability p and needs no shuffle at all.
+on partitioning, row order or which other defects are drawn. An exact-count draw takes the
+n eligible rows with the smallest hash. Only the last of them is looked up, one (hash, key)
+per kind; every row then knows by itself whether it is picked, so applying the defects is
+one projection without a join or shuffle, however many rows are drawn.
+
+``corrupt_by_rate`` draws each eligible cell independently with probability p instead.
 """
 
 from __future__ import annotations
@@ -59,8 +57,8 @@ MARKERS = ["NULL", "N/A", None]
 
 KEY = "row_id"
 
-# Exact draws gather their picks on the Spark driver; beyond this many, use corrupt_by_rate.
-MAX_EXACT_PICKS = 1_000_000
+# Leading bits of a hash that rows are counted by when a draw's last pick is looked up.
+BUCKET_BITS = 14
 
 
 def plan_of(*kinds: str) -> tuple[Defect, ...]:
@@ -90,21 +88,48 @@ def draw_hash(seed: int, salt: str, key: Column) -> Column:
     return F.xxhash64(F.lit(seed), F.lit(salt), key)
 
 
-def pick(df: DataFrame, key: str, n: int, seed: int = SEED, salt: str = "", where: Column | None = None) -> DataFrame:
-    """Exactly ``n`` distinct keys of eligible rows, without replacement, repeatably.
+def _entries(rows: DataFrame, eligible: dict[str, Column], seed: int, key: str) -> DataFrame:
+    """(key, kind, h) for every row and kind it is eligible for."""
+    each = [F.when(cond, F.struct(F.lit(kind).alias("kind"), draw_hash(seed, kind, F.col(key)).alias("h"))) for kind, cond in eligible.items()]
+    return rows.select(F.col(key).alias("key"), F.explode(F.array_compact(F.array(*each))).alias("e")).select("key", "e.kind", "e.h")
+
+
+def _per_kind(values: dict[str, int]) -> Column:
+    return F.create_map(*[F.lit(x) for item in values.items() for x in item])[F.col("kind")]
+
 
-    Ranks by hash; Spark keeps the n smallest per partition before one small final merge,
-    and the n picks come back as a small local table. Fewer than n eligible rows raises
-    ``ValueError``; so does an ``n`` above ``MAX_EXACT_PICKS``.
+def _exact(rows: DataFrame, counts: dict[str, int], eligible: dict[str, Column], seed: int, key: str) -> dict[str, Column]:
+    """Per kind, the condition that holds for its ``counts[kind]`` eligible rows of smallest hash.
+
+    Rows are first counted by the leading bits of their hash, which tells the bucket of the
+    last pick and its place there; only that bucket's rows are then put in order. One row
+    per kind reaches the Spark driver. Too few eligible rows raise ``ValueError``.
     """
-    if n > MAX_EXACT_PICKS:
-        raise ValueError(f"{n} exact picks requested; use corrupt_by_rate for draws this large")
-    eligible = df if where is None else df.where(where)
-    top = eligible.select(key, draw_hash(seed, salt, F.col(key)).alias("_h")).orderBy("_h", key).limit(n)
-    keys = [r[key] for r in top.collect()]
-    if len(keys) < n:
-        raise ValueError(f"{len(keys)} eligible rows for {salt!r}; {n} requested")
-    return df.sparkSession.createDataFrame([(k,) for k in keys], df.select(key).schema)
+    counts = {kind: n for kind, n in counts.items() if n > 0}
+    eligible = {kind: F.coalesce(cond, F.lit(False)) & F.col(key).isNotNull() for kind, cond in eligible.items()}
+    result = {kind: F.lit(False) for kind in eligible}
+    if not counts:
+        return result
+    bucket = F.shiftright("h", 64 - BUCKET_BITS)
+    sizes = _entries(rows, {kind: eligible[kind] for kind in counts}, seed, key).groupBy("kind", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("kind").orderBy("bucket")) - F.col("n")
+    place = sizes.withColumn("place", _per_kind(counts) - before).where("place between 1 and n")
+    ends = {r.kind: r for r in place.collect()}
+    if short := sorted(counts.keys() - ends.keys()):
+        raise ValueError(f"fewer eligible rows than requested for {', '.join(f'{kind!r} ({counts[kind]})' for kind in short)}")
+    inside = {kind: eligible[kind] & (F.shiftright(draw_hash(seed, kind, F.col(key)), 64 - BUCKET_BITS) == end.bucket) for kind, end in ends.items()}
+    ordered = _entries(rows, inside, seed, key).withColumn("place", F.row_number().over(Window.partitionBy("kind").orderBy("h", "key")))
+    for last in ordered.where(F.col("place") == _per_kind({kind: end.place for kind, end in ends.items()})).collect():
+        h = draw_hash(seed, last.kind, F.col(key))
+        result[last.kind] = eligible[last.kind] & ((h < last.h) | ((h == last.h) & (F.col(key) <= last.key)))
+    return result
+
+
+def pick(df: DataFrame, key: str, n: int, seed: int = SEED, salt: str = "", where: Column | None = None) -> DataFrame:
+    """The keys of exactly ``n`` eligible rows, without replacement, repeatably. Keys are
+    unique; rows without a key are never picked. Too few eligible rows raise ``ValueError``."""
+    picked = _exact(df, {salt: n}, {salt: F.lit(True) if where is None else where}, seed, key)
+    return df.where(picked[salt]).select(key)
 
 
 def _positive(c: str) -> Column:
@@ -116,58 +141,24 @@ def _eligible(d: Defect) -> Column | None:
     return _positive(d.column) if d.action in ("negate", "currency") else None
 
 
-def _candidates(canonical: DataFrame, plan: tuple[Defect, ...], seed: int) -> DataFrame:
-    """(key, kind, hash, rank) of the top candidates per kind, from one scan."""
-    negated = {d.column: d for d in plan if d.action == "negate"}
-    limits = {}
-    for d in plan:
-        limits[d.kind] = d.count
-        if d.action == "currency" and d.column in negated:
-            # The rows negated by the earlier draw are removed afterwards; over-draw by that many.
-            limits[d.kind] = d.count + negated[d.column].count
-    entries = []
-    for d in plan:
-        cond = _eligible(d)
-        entry = F.struct(F.lit(d.kind).alias("kind"), draw_hash(seed, d.kind, F.col(KEY)).alias("h"))
-        entries.append(entry if cond is None else F.when(cond, entry))
-    exploded = canonical.select(
-        KEY, F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("_c")
-    ).select(KEY, "_c.kind", "_c.h")
-    cap = max(limits.values())
-    w = Window.partitionBy("kind").orderBy("h", KEY)
-    limit_col = F.create_map(*[x for k, n in limits.items() for x in (F.lit(k), F.lit(n))])[F.col("kind")]
-    ranked = exploded.withColumn("_rank", F.row_number().over(w))
-    return ranked.where((F.col("_rank") <= cap) & (F.col("_rank") <= limit_col))
+def exact_draws(canonical: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED) -> dict[str, Column]:
+    """Per kind of the plan, the condition on rows of ``canonical`` that picks exactly its
+    count. Currency text is drawn last, among the rows whose value was not negated."""
+    negated = {d.column: d.kind for d in plan if d.action == "negate"}
+    last = [d for d in plan if d.action == "currency" and d.column in negated]
+    hit: dict[str, Column] = {}
+    for draws in ([d for d in plan if d not in last], last):
+        eligible = {d.kind: F.lit(True) if _eligible(d) is None else _eligible(d) for d in draws}
+        for d in draws if draws is last else []:
+            eligible[d.kind] = eligible[d.kind] & ~hit[negated[d.column]]
+        hit |= _exact(canonical, {d.kind: d.count for d in draws}, eligible, seed, KEY)
+    return hit
 
 
 def draw_picks(canonical: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED) -> DataFrame:
-    """(row_id, kind) for every pick of the plan, from one scan of ``canonical``.
-
-    Only the per-kind top candidates (at most the plan's total count plus the negated
-    over-draw) reach the Spark driver, where the currency draw drops rows just negated and the
-    counts are checked: too few eligible rows for any kind raises ``ValueError``.
-    """
-    limit_total = sum(d.count for d in plan) + sum(d.count for d in plan if d.action == "negate")
-    if limit_total > MAX_EXACT_PICKS:
-        raise ValueError(f"{limit_total} exact picks requested; use corrupt_by_rate for draws this large")
-    rows = _candidates(canonical, plan, seed).select(KEY, "kind", "h").collect()
-    by_kind: dict[str, list[tuple[int, int]]] = {d.kind: [] for d in plan}
-    for r in rows:
-        by_kind[r["kind"]].append((r["h"], r[KEY]))
-    negate_kinds = {d.column: d.kind for d in plan if d.action == "negate"}
-    picks: list[tuple[int, str]] = []
-    chosen: dict[str, set[int]] = {}
-    for d in plan:
-        ranked = [key for _, key in sorted(by_kind[d.kind])]
-        if d.action == "currency" and d.column in negate_kinds:
-            negated = chosen.get(negate_kinds[d.column], set())
-            ranked = [key for key in ranked if key not in negated]
-        taken = ranked[: d.count]
-        if len(taken) < d.count:
-            raise ValueError(f"defect {d.kind!r}: {len(taken)} eligible rows, {d.count} requested")
-        chosen[d.kind] = set(taken)
-        picks.extend((key, d.kind) for key in taken)
-    return canonical.sparkSession.createDataFrame(picks, f"{KEY} bigint, kind string")
+    """(row_id, kind) for every pick of the plan."""
+    kinds = [F.when(cond, F.lit(kind)) for kind, cond in exact_draws(canonical, plan, seed).items()]
+    return canonical.select(KEY, F.explode(F.array_compact(F.array(*kinds))).alias("kind"))
 
 
 def _marker(seed: int, kind: str) -> Column:
@@ -212,17 +203,9 @@ def _damage(canonical: DataFrame, hit: dict[str, Column], plan: tuple[Defect, ..
     return out
 
 
-def corrupt(canonical: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED,
-            picks: DataFrame | None = None) -> DataFrame:
-    """The dirty table: canonical text rows with the plan's exact-count defects applied.
-
-    The picks are at most the plan's total count, so broadcasting them is bounded.
-    """
-    picks = draw_picks(canonical, plan, seed) if picks is None else picks
-    kinds = picks.groupBy(KEY).agg(F.collect_set("kind").alias("_kinds"))
-    joined = canonical.join(F.broadcast(kinds), KEY, "left")
-    hit = {d.kind: F.coalesce(F.array_contains(F.col("_kinds"), d.kind), F.lit(False)) for d in plan}
-    return _damage(joined, hit, plan, seed).select(*RAW_COLUMNS)
+def corrupt(canonical: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED) -> DataFrame:
+    """The dirty table: canonical text rows with the plan's exact-count defects applied."""
+    return _damage(canonical, exact_draws(canonical, plan, seed), plan, seed).select(*RAW_COLUMNS)
 
 
 def manifest(source: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED) -> DataFrame:
@@ -242,11 +225,9 @@ def manifest(source: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: i
 
 def make_dirty(source: DataFrame, plan: tuple[Defect, ...] = DEFAULT_PLAN, seed: int = SEED
                ) -> tuple[DataFrame, DataFrame]:
-    """The dirty table and its manifest from the typed source, drawing the picks once
-    (which fails when any kind has too few eligible rows)."""
-    canonical = render_canonical_text(source)
-    picks = draw_picks(canonical, plan, seed)
-    return corrupt(canonical, plan, seed, picks), manifest(source, plan, seed)
+    """The dirty table and its manifest from the typed source; fails when any kind has too
+    few eligible rows."""
+    return corrupt(render_canonical_text(source), plan, seed), manifest(source, plan, seed)
 
 
 def _uniform(seed: int, kind: str) -> Column:

@@ -34,12 +34,12 @@ from tallyclean.streaming.feed_stream import start_feed_load
 from tallyclean.streaming.profile_stream import current_profile, start_profile
 
 
-def raw_table(spark: SparkSession, root: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, root, "order_lines_raw", spread)
+def raw_table(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "order_lines_raw")
 
 
 def source_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "order_lines_source", spread=True)
+    return read_table(spark, root, "order_lines_source")
 
 
 def feed_table(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +48,7 @@ def feed_table(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, root: str) -> DataFrame:
     """The clean rows of order_lines_raw (not yet checked against the constraints)."""
-    return C.clean(raw_table(spark, root, spread=True))
+    return C.clean(raw_table(spark, root))
 
 
 def _publish_report(df: DataFrame, out: str, name: str, order: list | None = None) -> DataFrame:
@@ -155,7 +155,7 @@ def dedup_by_row_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rejects(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "order_lines_raw", spread=True, with_position=True)
+    raw = read_table(spark, root, "order_lines_raw", with_position=True)
     return C.rejects(raw, identity=["_file", "_pos"])
 
 
@@ -238,13 +238,13 @@ def approx_monthly_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def business_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dirty against clean totals, exported ordered by metric name."""
-    raw = raw_table(spark, root, spread=True)
+    raw = raw_table(spark, root)
     return _publish_report(A.business_summary(raw, C.clean(raw)), job_dir(spark, "reports", root),
                            "business_summary", [F.col("metric_name").asc()])
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    raw = raw_table(spark, root, spread=True)
+    raw = raw_table(spark, root)
     return A.run_summary(raw, C.clean(raw), Q.profile(raw))
 
 

@@ -10,24 +10,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = False,
-               with_position: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, with_position: bool = False) -> DataFrame:
     """The Parquet table ``name`` under ``root``; filters and column choices reach the scan.
 
-    With ``spread``, a table stored as fewer splits than the cluster has cores (one small
-    file with one row group) is spread round-robin over all cores, so that heavy per-row
-    parsing is not left to a single task. Tables with enough splits are read as they are.
     ``with_position`` adds ``_file`` and ``_pos``, each row's file and row number in it,
     an identity that stays the same however often the scan is repeated.
     """
     df = spark.read.parquet(table_path(root, name))
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
-    return spread_out(df) if spread else df
-
-
-def spread_out(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over every core when it has fewer partitions than
-    cores; otherwise ``df`` itself."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df

@@ -64,6 +64,33 @@ def test_pick_exact(spark, source):
         G.pick(source, "row_id", n + 1, 42, "too_many")
 
 
+@pytest.mark.parametrize("n", [0, 500, 1001, 5000])
+def test_large_draws_are_the_rows_of_smallest_hash(spark, source, n):
+    where = F.col("sales") > 0
+    expected = source.where(where).orderBy(G.draw_hash(7, "large", F.col("row_id"))).limit(n).select("row_id")
+    picks = G.pick(source, "row_id", n, 7, "large", where)
+    assert sorted(picks.collect()) == sorted(expected.collect())
+    assert "Exchange" not in picks._jdf.queryExecution().toString()
+
+
+def test_large_plan_counts(spark, source):
+    plan = (G.Defect("negative_sales", "sales", "negate", 2000), G.Defect("currency_formatted_sales", "sales", "currency", 1500))
+    dirty = G.corrupt(G.render_canonical_text(source), plan)
+    assert dirty.where(F.col("sales").startswith("-")).count() == 2000
+    assert dirty.where(F.col("sales").startswith("$")).count() == 1500
+
+
+def test_null_markers_exact(spark, source):
+    plan = G.plan_of("null_markers_customer_name", "null_markers_postal_code", "null_markers_state/province")
+    canonical = G.render_canonical_text(source)
+    dirty = G.corrupt(canonical, plan)
+    for kind, col, n in [("null_markers_customer_name", "customer_name", 30), ("null_markers_postal_code", "postal_code", 30),
+                         ("null_markers_state/province", "state_province", 25)]:
+        picked = G.draw_picks(canonical, plan).where(F.col("kind") == kind).select("row_id")
+        values = [r[0] for r in dirty.join(picked, "row_id").select(col).collect()]
+        assert len(values) == n and set(values) <= {"NULL", "N/A", None}, kind
+
+
 def test_too_few_eligible_fails(spark, source):
     small = source.limit(20)
     with pytest.raises(ValueError):
