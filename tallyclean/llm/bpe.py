@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyclean.llm.word_table import block_words, gathered, read_off, unpack, word_blocks
+from tallyclean.llm.word_table import block_words, gathered, packer, read_off, unpack, word_blocks
 
 TOKENS = "doc_id bigint, ids array<int>, decoded string"
 
@@ -41,8 +41,9 @@ def id_to_piece(definition: str) -> np.ndarray:
 
 
 def encode_words(words: DataFrame, definition: str) -> DataFrame:
-    """``words`` (block, at, word) with the ids of each word, each distinct word
-    encoded once: all rows of a word are dealt to one task, which keeps what it has encoded."""
+    """The ids of each of ``words`` (block, at, word) as pieces of (block, at, ids), each distinct
+    word encoded once: all rows of a word are dealt to one task, which keeps what it has
+    encoded. The task packs its ids itself, so it needs one Python process, not two."""
     shared = words.sparkSession.sparkContext.broadcast(definition)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +60,8 @@ def encode_words(words: DataFrame, definition: str) -> DataFrame:
 
     parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = gathered(words.select(F.pmod(F.hash("word"), F.lit(parts)).alias("part"), "block", "at", "word"), "part", "word")
-    return dealt.repartition(parts, "key").mapInArrow(encoded, "block bigint, at int, ids array<int>")
+    pack = packer("block", "at")
+    return dealt.repartition(parts, "key").mapInArrow(lambda batches: pack(encoded(batches)), "key bigint, piece binary")
 
 
 def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:

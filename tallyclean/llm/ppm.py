@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyclean.llm.shared_tables import kept
-from tallyclean.llm.word_table import block_words, read_off, word_blocks
+from tallyclean.llm.word_table import block_words, gathered, read_off, word_blocks
 from tallyclean.sources.workspace import checkpoint_root
 
 #: Bytes that end a word and a text; neither occurs inside a word.
@@ -192,7 +192,7 @@ def score_texts(docs: DataFrame, learn: Column, kind: Column | None = None, kind
 
         return texts
 
-    return read_off(blocks, answers, reader, SCORES).withColumn("train_tokens", F.lit(trained).cast("bigint"))
+    return read_off(blocks, gathered(answers, "block", "at"), reader, SCORES).withColumn("train_tokens", F.lit(trained).cast("bigint"))
 
 
 def most_common(docs: DataFrame, column: str, kinds: int = 8) -> Column:

@@ -105,9 +105,9 @@ def block_words(blocks: DataFrame) -> DataFrame:
     return words.select("block", "kind", "at", F.col("w.words").alias("word"), F.col("w.learned").alias("learned"))
 
 
-def gathered(rows: DataFrame, key: str, order: str, most_rows: int = 200_000) -> DataFrame:
-    """``rows`` as (key, piece): for each key that a task meets, its rows in one compressed
-    piece, sorted by ``order``. Pieces take far less room in a shuffle than their rows."""
+def packer(key: str, order: str, most_rows: int = 200_000) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that turns a task's rows into (key, piece): for each key that the task meets,
+    its rows in one compressed piece, sorted by ``order``."""
     def packed(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(waiting).sort_by([(key, "ascending"), (order, "ascending")]).combine_chunks()
         keys, data = table[key].to_numpy(), []
@@ -130,21 +130,27 @@ def gathered(rows: DataFrame, key: str, order: str, most_rows: int = 200_000) ->
         if held:
             yield packed(waiting)
 
-    return rows.mapInArrow(pieces, f"key {rows.schema[key].dataType.simpleString()}, piece binary")
+    return pieces
+
+
+def gathered(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """``rows`` as (key, piece). Pieces take far less room in a shuffle than their rows."""
+    return rows.mapInArrow(packer(key, order), f"key {rows.schema[key].dataType.simpleString()}, piece binary")
 
 
 def unpack(piece: bytes) -> pa.Table:
     return pa.ipc.open_stream(piece).read_all()
 
 
-def read_off(blocks: DataFrame, answers: DataFrame, reader: Callable[[pa.Table], Callable[[list], pd.DataFrame]], schema: str, most_words: int = 50_000) -> DataFrame:
-    """Bring ``answers`` (block, at, ...) back to the documents of each block.
+def read_off(blocks: DataFrame, pieces: DataFrame, reader: Callable[[pa.Table], Callable[[list], pd.DataFrame]], schema: str, most_words: int = 50_000) -> DataFrame:
+    """Bring answers (block, at, ...), as ``pieces`` by block and at, back to the documents of
+    each block.
 
     ``reader`` gets a block's answers in the order of its word numbers. It returns a function
     from a list of (doc_id, word numbers) to rows of ``schema``, which is called for a few
     documents at a time, so that a block's results are never held together.
     """
-    found = gathered(answers, "block", "at").groupBy(F.col("key").alias("block")).agg(F.collect_list("piece").alias("pieces"))
+    found = pieces.groupBy(F.col("key").alias("block")).agg(F.collect_list("piece").alias("pieces"))
     packed = blocks.select(F.col("block").alias("packed"), "doc_id", "n_words", "refs")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
