@@ -1,13 +1,18 @@
 """Scoring texts by prediction by partial matching over bytes.
 
-A trie of byte contexts is counted over the training texts. Each byte of a word is predicted
-from the longest known context; a byte that did not follow it there escapes to the next
-shorter one, where the bytes already ruled out no longer count. Contexts reach back to the
-blank before the word, so a word's code length is the same wherever it stands, is worked out
-once for each distinct word, and is read off for every text.
-
-Training texts may be of several kinds, such as languages. Each kind has its own trie, and a
-text's probability is the tries' mixture, so scoring needs no knowledge of a text's kind.
+Each byte of a text, and its end, is predicted from the six bytes before it, whatever they are:
+blanks, line ends and the words before count as any other byte. A byte that did not follow
+the longest known context escapes to the next shorter one, where the bytes already ruled out
+no longer count.
+
+A byte's probability depends only on the run of seven bytes that ends with it. So the runs of
+all texts are counted as a table, each distinct run is scored once, next to the counts of all
+contexts that it needs, and every text adds up its own runs. The table is dealt out by the
+three bytes before the last one; only runs of up to three bytes, whose number has a bound
+that no amount of text can raise, are known to every task.
+
+Training texts may be of several kinds, such as languages. Each kind has its own counts, and a
+text's probability is the mixture of the kinds', so scoring needs no knowledge of a text's kind.
 """
 
 from __future__ import annotations
@@ -18,62 +23,101 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyclean.llm.shared_tables import kept
-from tallyclean.llm.word_table import block_words, gathered, read_off, word_blocks
+from tallyclean.llm.word_table import block_words, gathered, unpack, unpack_refs, word_blocks
 from tallyclean.sources.workspace import checkpoint_root
 
-#: Bytes that end a word and a text; neither occurs inside a word.
-WORD_END, TEXT_END = 0x20, 0x0A
+#: Stands before and after every text; UTF-8 never contains it.
+EDGE = 0xFF
+#: Length of the longest runs that every task knows, and the number of parts of the others.
+SHORT, PARTS = 3, 1024
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_RUNS = "block bigint, part int, runs binary, n binary"
 
 
-def _laid_out(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words with the blank before and after them in one array, each byte's place in its
-    word, and the number of its word."""
-    data = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8) if words else np.zeros(0, np.uint8)
-    lengths = np.array([len(w) + 2 for w in words], np.int64)
-    starts = np.cumsum(lengths) - lengths
-    return data, np.arange(len(data)) - np.repeat(starts, lengths), np.repeat(np.arange(len(words)), lengths)
+def _packed(values: np.ndarray) -> bytes:
+    """An array's rows as compressed byte planes."""
+    return zstandard.compress(np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
 
 
-def _grams(data: np.ndarray, n: int) -> np.ndarray:
-    """The ``n`` bytes that end at each place, as one number with its length (exact up to 7)."""
-    key = np.zeros(len(data), np.int64)
-    for back in range(n):
-        key[back:] |= data[:len(data) - back].astype(np.int64) << (8 * back) if back else data.astype(np.int64)
-    return key | n << 56
+def _unpacked(data: bytes, dtype: type, width: int = 1) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize * width, -1)
+    values = np.ascontiguousarray(planes.T).view(dtype)
+    return values if width > 1 else values.reshape(-1)
 
 
-def count_contexts(counts: DataFrame, kinds: int, order: int) -> DataFrame:
-    """How often each run of up to ``order`` + 1 bytes occurs in the words of ``counts``
-    (word, by_kind), for each kind. Returns kind, gram, n."""
+def _last(n: int) -> int:
+    """The bits of a run's last ``n`` bytes."""
+    return (1 << 8 * n) - 1
+
+
+def runs_of(texts: list[bytes], order: int) -> np.ndarray:
+    """For each byte of the texts and each text's end: it and the ``order`` (up to 6) bytes
+    before it as one number, the last byte lowest."""
+    gap = bytes([EDGE]) * max(order, 1)
+    data = np.frombuffer(gap + b"".join([part for text in texts for part in (text, gap)]), np.uint8)
+    runs = data.astype(np.int64)
+    for back in range(1, order + 1):
+        runs[back:] |= data[:-back].astype(np.int64) << 8 * back
+    lengths = np.array([len(t) + 1 for t in texts], np.int64)
+    skipped = np.arange(1, len(texts) + 1) * (len(gap) - 1) + 1
+    return runs[np.arange(lengths.sum()) + np.repeat(skipped, lengths)]
+
+
+def _summed(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs in order, and the sum of each one's counts."""
+    by = np.argsort(runs)
+    runs = runs[by]
+    first = np.flatnonzero(np.diff(runs, prepend=-1))
+    return runs[first], np.add.reduceat(counts[by], first) if len(first) else counts[:0]
+
+
+def _text_groups(data: bytes, lengths: np.ndarray, most_bytes: int) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """A block's texts, a few megabytes at a time, with their places in the block."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    for places in np.split(np.arange(len(ends)), np.flatnonzero(np.diff((ends - lengths) // most_bytes)) + 1):
+        yield places, [data[ends[i] - lengths[i]:ends[i]] for i in places]
+
+
+def count_runs(blocks: DataFrame, order: int) -> DataFrame:
+    """How often each run occurs in every block, packed by part. A run's top byte is the mark of
+    its text: 0, or 1 more than the kind that learns from it. Part -1 holds the last ``SHORT``
+    bytes of the runs to learn from."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, times = batch.column("word").to_pylist(), np.array(batch.column("by_kind").to_pylist()).reshape(-1, kinds)
-            for kind in range(kinds):
-                own = np.flatnonzero(times[:, kind])
-                data, place, word = _laid_out([words[i] for i in own])
-                weight = times[own, kind][word]
-                for n in range(1, order + 2):
-                    use = place >= max(1, n - 1)
-                    keys, which = np.unique(_grams(data, n)[use], return_inverse=True)
-                    sums = np.bincount(which, weight[use], len(keys)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(sums)], ["kind", "gram", "n"])
-
-    grams = counts.where("c > 0").select("word", "by_kind").mapInArrow(counted, "kind int, gram bigint, n bigint")
-    return grams.groupBy("kind", "gram").agg(F.sum("n").alias("n"))
+            for row in batch.to_pylist():
+                found, lengths, marks = [], np.array(row["n_bytes"], np.int64), np.array(row["marks"], np.int64)
+                for places, texts in _text_groups(zstandard.decompress(row["texts"]), lengths, 8 << 20):
+                    runs = runs_of(texts, order) | np.repeat(marks[places] << 56, lengths[places] + 1)
+                    runs.sort()
+                    first = np.flatnonzero(np.diff(runs, prepend=-1))
+                    found.append((runs[first], np.diff(first, append=len(runs))))
+                runs, n = _summed(*(np.concatenate(f) for f in zip(*found)))
+                # Runs with the same ending have similar probabilities; side by side they pack well.
+                by = np.argsort(runs.byteswap().view(np.uint64))
+                part = (((runs >> 8 & _last(SHORT)) * 0x9E3779B1 >> 20) % PARTS).astype(np.int16)
+                by = by[np.argsort(part[by], kind="stable")]
+                parts = [(int(part[of[0]]), runs[of], n[of]) for of in np.split(by, np.flatnonzero(np.diff(part[by])) + 1)]
+                learned = runs >> 56 > 0
+                if learned.any():
+                    parts.append((-1, *_summed(runs[learned] & (_last(SHORT) | 0x7F << 56), n[learned])))
+                columns = [[row["block"]] * len(parts), [p for p, _, _ in parts], [_packed(r) for _, r, _ in parts], [_packed(c) for _, _, c in parts]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["block", "part", "runs", "n"])
+
+    return kept(blocks.select("block", "texts", "n_bytes", "marks").mapInArrow(counted, _RUNS), "byte-runs")
 
 
 @dataclass
-class ContextTrie:
-    """Counts of the runs (sorted), and for each context its followers' total, how many
-    different ones there are, and their total in the next shorter context."""
+class ContextCounts:
+    """Counts of runs of several lengths (sorted, the length in the top byte), and for each
+    context its followers' total, how many different ones there are, and their total in the
+    next shorter context. The last entry of each is beyond every run."""
 
-    order: int
-    grams: np.ndarray
+    runs: np.ndarray
     counts: np.ndarray
     contexts: np.ndarray
     totals: np.ndarray
@@ -81,118 +125,140 @@ class ContextTrie:
     shorter: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray, order: int) -> ContextTrie:
-        by = np.argsort(grams)
-        grams, counts = grams[by], counts[by].astype(float)
-        n = grams >> 56
-        body = grams & ((1 << 56) - 1)
-        context = body >> 8 | (n - 1) << 56
-        parent = np.where(n > 1, body & ((np.int64(1) << 8 * (np.maximum(n, 2) - 1)) - 1) | (n - 1) << 56, grams)
-        in_parent = np.where(n > 1, counts[np.minimum(np.searchsorted(grams, parent), len(grams) - 1)], 0)
-        contexts, which = np.unique(context, return_inverse=True)
-        return cls(order, grams, counts, contexts, *(np.bincount(which, w, len(contexts)) for w in (counts, np.ones(len(counts)), in_parent)))
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with its end, given that a word or text end comes."""
-        data, place, word = _laid_out(words)
-        return np.bincount(word, self._bytes(data, place), len(words)) if words else np.zeros(0)
-
-    def log10_end(self) -> float:
-        """log10 probability that the text ends where a word could begin."""
-        return float(self._bytes(np.array([WORD_END, TEXT_END], np.uint8), np.array([0, 1]))[1])
-
-    def _bytes(self, data: np.ndarray, place: np.ndarray) -> np.ndarray:
-        result = np.zeros(len(data))
-        todo = np.flatnonzero(place >= 1)
-        gone_total, gone_kinds = np.zeros(len(data)), np.zeros(len(data))
-        for k in range(self.order, -1, -1):
-            gram = _grams(data, k + 1)[todo]
-            context = (gram & ((1 << 56) - 1)) >> 8 | k << 56
-            at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-            known = (self.contexts[at] == context) & (place[todo] >= k)
-            total = np.where(known, self.totals[at] - gone_total[todo], 0)
-            kinds = np.where(known, self.kinds[at] - gone_kinds[todo], 0)
-            found_at = np.minimum(np.searchsorted(self.grams, gram), len(self.grams) - 1)
-            seen = known & (self.grams[found_at] == gram)
-            sure = np.maximum(total + kinds, 1e-300)
-            result[todo[seen]] += np.log10(self.counts[found_at[seen]] / sure[seen])
-            escaped = known & ~seen & (kinds > 0)
-            result[todo[escaped]] += np.log10(kinds[escaped] / sure[escaped])
-            gone_total[todo[known]], gone_kinds[todo[known]] = self.shorter[at[known]], self.kinds[at[known]]
-            todo = todo[~seen]
-        result[todo] -= np.log10(np.maximum(1, 256 - gone_kinds[todo]))
-        return result
-
-
-def train_tries(counts: DataFrame, texts: list[int], order: int = 6, most_runs: int = 1_500_000) -> list[ContextTrie | None]:
-    """The trie of each kind from ``counts`` (word, c, by_kind) and the kind's number of
-    ``texts`` (none without training texts). The tries are as deep as ``order`` and as
-    ``most_runs`` entries allow: every training text is counted, and where the language is
-    too varied for the bound, all contexts are shortened alike. Depth 1 always fits."""
-    grams = count_contexts(counts, len(texts), order).checkpoint()
-    sizes = {r["k"]: r["count"] for r in grams.groupBy(F.shiftright("gram", 56).alias("k")).count().collect()}
-    while order > 1 and sum(sizes.get(k, 0) for k in range(1, order + 2)) > most_runs:
-        order -= 1
-    rows = grams.where(F.shiftright("gram", 56) <= order + 1).toArrow()
-    kind, gram, n = (rows[name].to_numpy() for name in ("kind", "gram", "n"))
-    ends = np.array([TEXT_END | 1 << 56, WORD_END << 8 | TEXT_END | 2 << 56])
-    return [ContextTrie.of(np.append(gram[kind == k], ends), np.append(n[kind == k], [t, t]), order) if t else None for k, t in enumerate(texts)]
+    def of(cls, runs: np.ndarray, counts: np.ndarray, lengths: range, below: ContextCounts | None = None) -> ContextCounts:
+        """Of the last bytes of ``runs``, as many as each of ``lengths``; ``below`` has the
+        counts of shorter runs."""
+        each = [_summed(runs & _last(n), counts) for n in lengths]
+        beyond = np.array([np.iinfo(np.int64).max])
+        grams = np.concatenate([*(r | n << 56 for n, (r, _) in zip(lengths, each)), beyond])
+        counts = np.concatenate([*(c for _, c in each), [0]]).astype(float)
+        own = cls(grams, counts, beyond, *np.zeros((3, 1)))
+        in_parent = [np.zeros(0)]
+        for n, (r, _) in zip(lengths, each):
+            table = own if n > lengths[0] else below
+            in_parent.append(np.zeros(len(r)) if table is None else table.count(r & _last(n - 1) | n - 1 << 56))
+        context = np.concatenate([np.zeros(0, np.int64), *(r >> 8 | n - 1 << 56 for n, (r, _) in zip(lengths, each))])
+        first = np.flatnonzero(np.diff(context, prepend=-1))
+        sums = [np.append(np.add.reduceat(w, first) if len(first) else w, 0) for w in (counts[:-1], np.ones(len(context)), np.concatenate(in_parent))]
+        return cls(grams, counts, np.append(context[first], beyond), *sums)
+
+    def count(self, runs: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.runs, runs)
+        return np.where(self.runs[at] == runs, self.counts[at], 0)
+
+
+def log10_runs(runs: np.ndarray, order: int, longer: ContextCounts, short: ContextCounts) -> np.ndarray:
+    """log10 probability of the last byte of each run after the bytes before it."""
+    result, todo = np.zeros(len(runs)), np.arange(len(runs))
+    gone_total, gone_kinds = np.zeros(len(runs)), np.zeros(len(runs))
+    for k in range(order, -1, -1):
+        table = longer if k >= SHORT else short
+        body = runs[todo] & _last(k + 1)
+        context = body >> 8 | k << 56
+        at = np.searchsorted(table.contexts, context)
+        known = table.contexts[at] == context
+        total = np.where(known, table.totals[at] - gone_total[todo], 0)
+        kinds = np.where(known, table.kinds[at] - gone_kinds[todo], 0)
+        count = table.count(body | k + 1 << 56)
+        seen = count > 0
+        escaped = known & ~seen & (kinds > 0)
+        sure = np.maximum(total + kinds, 1)
+        result[todo[seen]] += np.log10(count[seen] / sure[seen])
+        result[todo[escaped]] += np.log10(kinds[escaped] / sure[escaped])
+        gone_total[todo[known]], gone_kinds[todo[known]] = table.shorter[at[known]], table.kinds[at[known]]
+        todo = todo[~seen]
+    result[todo] -= np.log10(np.maximum(1, 256 - gone_kinds[todo]))
+    return result
+
+
+def short_runs(runs: DataFrame, kinds: list[int], order: int) -> list[ContextCounts]:
+    """The counts of all runs of up to ``SHORT`` bytes for each of ``kinds``."""
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(_unpacked(row[name], np.int64)) for name in ("runs", "n")], ["run", "n"])
+
+    counts = runs.where("part = -1").select("runs", "n").mapInArrow(opened, "run bigint, n bigint")
+    rows = counts.groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    run, n = (rows[name].to_numpy() for name in ("run", "n"))
+    return [ContextCounts.of(run[own], n[own], range(1, min(SHORT, order + 1) + 1)) for own in (run >> 56 == k + 1 for k in kinds)]
+
+
+def score_runs(runs: DataFrame, kinds: list[int], order: int) -> DataFrame:
+    """The runs of every block with their log10 probabilities by each of ``kinds``, packed:
+    block, runs, log10."""
+    shared = runs.sparkSession.sparkContext.broadcast(short_runs(runs, kinds, order))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in batch.column("rows").to_pylist():
+                each = [_unpacked(r["runs"], np.int64) for r in rows]
+                marked, n = np.concatenate(each), np.concatenate([_unpacked(r["n"], np.int64) for r in rows])
+                every = marked & _last(7)
+                distinct, which = np.unique(every, return_inverse=True)
+                values = np.zeros((len(distinct), len(kinds)), np.float32)
+                for i, (k, short) in enumerate(zip(kinds, shared.value)):
+                    own = marked >> 56 == k + 1
+                    longer = ContextCounts.of(every[own], n[own], range(SHORT + 1, order + 2), short)
+                    values[:, i] = log10_runs(distinct, order, longer, short)
+                answers = [of[np.flatnonzero(np.diff(of, prepend=-1))] for of in np.split(which, np.cumsum([len(e) for e in each])[:-1])]
+                columns = [[r["block"] for r in rows], [_packed(distinct[of]) for of in answers], [_packed(values[of]) for of in answers]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], ["block", "runs", "log10"])
+
+    parts = runs.where("part >= 0").groupBy("part").agg(F.collect_list(F.struct("block", "runs", "n")).alias("rows"))
+    return parts.select("rows").mapInArrow(scored, "block bigint, runs binary, log10 binary")
 
 
 def score_texts(docs: DataFrame, learn: Column, kind: Column | None = None, kinds: int = 1, order: int = 6) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) with a model of the rows that ``learn`` holds for.
 
-    ``kind`` numbers each row's kind from 0 to ``kinds`` - 1. A text is its words (A-Z
-    lower-cased) and one end. Returns doc_id, n_tokens, n_known (tokens that occur in training
-    texts), train_tokens, base_score (log10 probability by add-one word frequencies) and score
-    (by the byte model). Null texts count as empty and consist of the end alone. Without
-    training rows every byte is equally likely.
+    ``kind`` numbers each row's kind from 0 to ``kinds`` - 1. Returns doc_id, n_tokens, n_known
+    (tokens that occur in training texts), train_tokens, base_score (log10 probability by
+    add-one word frequencies) and score (by the byte model). Tokens are a text's words, A-Z
+    lower-cased, and one end; the byte model predicts the text as it is, with capitals and
+    white space. Null texts count as empty and consist of the end alone. Without training
+    rows every byte is equally likely.
     """
     checkpoint_root(docs.sparkSession)
     kind = F.lit(0) if kind is None else kind
-    blocks = word_blocks(docs, lower=True, learn=learn, kind=kind)
+    blocks = word_blocks(docs, lower=True, learn=learn, marks=F.when(learn, kind + 1).otherwise(0))
     words = block_words(blocks)
-    by_kind = F.array(*[F.sum(F.when(F.col("kind") == k, F.col("learned")).otherwise(0)) for k in range(kinds)])
-    counts = words.groupBy("word").agg(F.sum("learned").alias("c"), by_kind.alias("by_kind"))
-    counts = kept(counts, "word-counts")
+    counts = kept(words.groupBy("word").agg(F.sum("learned").alias("c")), "word-counts")
     ends = {r["k"]: r["count"] for r in docs.where(learn).groupBy(kind.alias("k")).count().collect()}
     texts_learned = sum(ends.values())
     distinct, total = counts.where("c > 0").agg(F.count(F.lit(1)), F.coalesce(F.sum("c"), F.lit(0))).first()
     known, trained = distinct + (texts_learned > 0), total + texts_learned
-    tries = [t for t in train_tries(counts, [ends.get(k, 0) for k in range(kinds)], order) if t]
-    tries = tries or [ContextTrie.of(np.array([TEXT_END | 1 << 56]), np.array([1]), 0)]
-    shares = np.log10([t.counts.max() for t in tries])
-    shares -= np.log10(np.sum(10 ** shares))
-    shared = docs.sparkSession.sparkContext.broadcast(tries)
-
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.array([t.log10(batch.column("word").to_pylist()) for t in shared.value], np.float32).T
-            column = pa.array(list(values), pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("c"), column], ["word", "c", "log10"])
-
-    scored = counts.select("word", "c").mapInArrow(coded, "word binary, c bigint, log10 array<float>")
-    answers = words.select("block", "at", "word").join(scored, "word").select("block", "at", "c", "log10")
+    learned_kinds = [k for k in range(kinds) if ends.get(k)] or [0]
+    shares = np.log10([ends.get(k, 1) / max(texts_learned, 1) for k in learned_kinds])
     end_base, size = np.log10(texts_learned + 1), np.log10(trained + known + 1)
-    start = shares + np.array([t.log10_end() for t in tries])
-
-    def reader(found: pa.Table | None):
-        c = np.zeros(0, np.int64) if found is None else found["c"].to_numpy()
-        log10 = np.zeros((0, len(start))) if found is None else found["log10"].combine_chunks().flatten().to_numpy().reshape(-1, len(start))
-        base, seen = np.log10(c + 1.0), c > 0
 
-        def texts(docs: list) -> pd.DataFrame:
-            values = []
-            for doc_id, refs in docs:
-                each = start + log10[refs].sum(axis=0, dtype=float)
-                mixed = each.max() + np.log10(np.sum(10 ** (each - each.max())))
-                n = len(refs) + 1
-                values.append((doc_id, n, int(seen[refs].sum()) + (texts_learned > 0), base[refs].sum() + end_base - n * size, mixed))
-            return pd.DataFrame(values, columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+    answers = gathered(words.select("block", "at", "word").join(counts, "word").select("block", "at", "c"), "block", "at")
+    by_word = answers.groupBy(F.col("key").alias("block")).agg(F.collect_list("piece").alias("pieces"))
+    by_run = score_runs(count_runs(blocks, order), learned_kinds, order).groupBy("block").agg(F.collect_list(F.struct("runs", "log10")).alias("runs"))
 
-        return texts
-
-    return read_off(blocks, gathered(answers, "block", "at"), reader, SCORES).withColumn("train_tokens", F.lit(trained).cast("bigint"))
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                pieces = [] if row.pieces is None else [unpack(p) for p in row.pieces]
+                c = pa.concat_tables(pieces).sort_by("at")["c"].to_numpy() if pieces else np.zeros(0, np.int64)
+                base, seen = np.log10(c + 1.0), c > 0
+                refs, word_ends = unpack_refs(row.refs), np.cumsum(row.n_words)
+                runs = pd.Index(np.concatenate([_unpacked(r["runs"], np.int64) for r in row.runs]))
+                log10 = np.concatenate([_unpacked(r["log10"], np.float32, len(shares)).reshape(-1, len(shares)) for r in row.runs])
+                for places, texts in _text_groups(zstandard.decompress(row.texts), row.n_bytes, 2 << 20):
+                    lengths = row.n_bytes[places].astype(np.int64) + 1
+                    each = shares + np.add.reduceat(log10[runs.get_indexer(runs_of(texts, order))], np.cumsum(lengths) - lengths, axis=0, dtype=float)
+                    most = each.max(axis=1)
+                    mixed = most + np.log10(np.sum(10 ** (each - most[:, None]), axis=1))
+                    values = []
+                    for i, score in zip(places, mixed):
+                        own = refs[word_ends[i] - row.n_words[i]:word_ends[i]]
+                        n = len(own) + 1
+                        values.append((row.doc_id[i], n, int(seen[own].sum()) + (texts_learned > 0), base[own].sum() + end_base - n * size, score))
+                    yield pd.DataFrame(values, columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    packed = blocks.select("block", "doc_id", "n_words", "refs", "texts", "n_bytes").join(by_word, "block", "left").join(by_run, "block")
+    return packed.drop("block").mapInPandas(read, SCORES).withColumn("train_tokens", F.lit(trained).cast("bigint"))
 
 
 def most_common(docs: DataFrame, column: str, kinds: int = 8) -> Column:

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from tallyclean.llm.shared_tables import short_batches
 from tallyclean.sources.workspace import checkpoint_root
 
-BLOCK = "block bigint, kind int, doc_id array<bigint>, n_words array<int>, refs binary, words array<binary>, learned array<bigint>"
+BLOCK = "block bigint, kind int, doc_id array<bigint>, n_words array<int>, refs binary, words array<binary>, learned array<bigint>, texts binary, n_bytes array<int>, marks array<int>"
 _ARROW = pa.schema([
     ("block", pa.int64()), ("kind", pa.int32()), ("doc_id", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int32())),
     ("refs", pa.binary()), ("words", pa.list_(pa.binary())), ("learned", pa.list_(pa.int64())),
+    ("texts", pa.binary()), ("n_bytes", pa.list_(pa.int32())), ("marks", pa.list_(pa.int32())),
 ])
 
 
@@ -42,9 +43,10 @@ class _Open:
     """A block that is still being filled."""
 
     def __init__(self, kind: int):
+        self.texts, self.marks = [], []
         self.kind, self.ids, self.counts, self.refs, self.known, self.learned, self.size = kind, [], [], [], {}, [], 0
 
-    def add(self, doc_id: int, text: str | None, learn: bool, lower: bool) -> None:
+    def add(self, doc_id: int, text: str | None, learn: bool, lower: bool, mark: int | None) -> None:
         data = (text or "").encode("utf-8", "replace")
         words, known = (data.lower() if lower else data).split(), self.known
         own = np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words))
@@ -56,9 +58,13 @@ class _Open:
         self.counts.append(len(words))
         self.refs.append(own)
         self.size += len(data)
+        if mark is not None:
+            self.texts.append(data)
+            self.marks.append(mark)
 
     def packed(self, number: int) -> pa.RecordBatch:
         row = [[number], [self.kind], [self.ids], [self.counts], [pack_refs(np.concatenate(self.refs))], [list(self.known)], [self.learned]]
+        row += [[zstandard.compress(b"".join(self.texts), 3)], [[len(t) for t in self.texts]], [self.marks]] if self.marks else [[None]] * 3
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, _ARROW.types)], schema=_ARROW)
 
 
@@ -67,10 +73,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], lower: bool, most_bytes: int) ->
 
     number, opened = TaskContext.get().partitionId() << 32, {}
     for batch in batches:
-        for values in zip(*(batch.column(name) for name in ("kind", "doc_id", "text", "learn"))):
-            kind, doc_id, text, learn = (v.as_py() for v in values)
+        for values in zip(*(batch.column(name) for name in ("kind", "doc_id", "text", "learn", "mark"))):
+            kind, doc_id, text, learn, mark = (v.as_py() for v in values)
             block = opened.setdefault(kind, _Open(kind))
-            block.add(doc_id, text, learn, lower)
+            block.add(doc_id, text, learn, lower, mark)
             if sum(b.size for b in opened.values()) >= most_bytes:
                 largest = max(opened.values(), key=lambda b: b.size)
                 yield opened.pop(largest.kind).packed(number)
@@ -80,7 +86,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], lower: bool, most_bytes: int) ->
         number += 1
 
 
-def word_blocks(docs: DataFrame, lower: bool = False, learn=None, kind=None, most_bytes: int = 32 << 20) -> DataFrame:
+def word_blocks(docs: DataFrame, lower: bool = False, learn=None, kind=None, most_bytes: int = 32 << 20, marks=None) -> DataFrame:
     """``docs`` (doc_id, text) as blocks of about ``most_bytes`` of text, written to the
     shared folder so that every later step reads the same blocks. They are bucketed by block:
     answers come to them, and they need no shuffle.
@@ -88,11 +94,13 @@ def word_blocks(docs: DataFrame, lower: bool = False, learn=None, kind=None, mos
     Words are runs of anything but ASCII white space, with A-Z lower-cased if ``lower``.
     ``learn`` is a condition on ``docs``; ``learned`` counts each word in the rows it holds for.
     ``kind`` is a small number per row, such as of its language; a block has rows of one kind.
+    With ``marks``, a number per row, a block also holds its texts as they are, compressed one
+    after another, with their lengths and marks.
     """
     spark = docs.sparkSession
     short_batches(spark)
     name = f"word_blocks_{uuid.uuid4().hex}"
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(F.lit(False) if learn is None else learn, F.lit(False)).alias("learn"), (F.lit(0) if kind is None else kind).cast("int").alias("kind"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(F.lit(False) if learn is None else learn, F.lit(False)).alias("learn"), (F.lit(0) if kind is None else kind).cast("int").alias("kind"), (F.lit(None) if marks is None else marks).cast("int").alias("mark"))
     blocks = rows.mapInArrow(lambda batches: _blocks(batches, lower, most_bytes), BLOCK)
     writer = blocks.write.format("parquet").option("compression", "zstd").option("path", f"{checkpoint_root(spark)}/tallyclean/{name}")
     writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name)

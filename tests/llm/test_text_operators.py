@@ -146,13 +146,43 @@ def test_tokens_equal_the_tokenizer(docs, texts, none):
 
 
 def test_byte_model_is_a_distribution():
-    words = [b"ab", b"abc", b"b"]
-    data, place, _ = ppm._laid_out(words)
-    grams = np.concatenate([ppm._grams(data, n)[place >= max(1, n - 1)] for n in (1, 2, 3)] + [[ppm.TEXT_END | 1 << 56, ppm.WORD_END << 8 | ppm.TEXT_END | 2 << 56]])
-    trie = ppm.ContextTrie.of(*np.unique(grams, return_counts=True), 2)
-    for before in (b" ", b" a", b" ab", b" z"):
-        each = [trie._bytes(np.frombuffer(before + bytes([b]), np.uint8), np.arange(len(before) + 1))[-1] for b in range(256)]
-        assert np.sum(10.0 ** np.array(each)) == pytest.approx(1, abs=0.01)
+    runs, counts = np.unique(ppm.runs_of([b"ab abc b", b"b abcab"], 4), return_counts=True)
+    short = ppm.ContextCounts.of(runs, counts, range(1, 4))
+    longer = ppm.ContextCounts.of(runs, counts, range(4, 6), short)
+    for before in (b"", b" ", b"b a", b"b ab", b" abc", b"zz"):
+        each = [ppm.log10_runs(ppm.runs_of([before + bytes([b])], 4)[-2:-1], 4, longer, short)[0] for b in range(256)]
+        assert np.sum(10.0 ** np.array(each)) == pytest.approx(1, abs=1e-9)
+
+
+def ppm_by_hand(text: bytes, training: list[bytes], order: int) -> float:
+    """log10 probability of a text, with the followers of every context in plain dictionaries."""
+    follow: dict[bytes, dict[int, int]] = {}
+    for t in training:
+        data = b"\xff" * order + t + b"\xff"
+        for i in range(order, len(data)):
+            for k in range(order + 1):
+                own = follow.setdefault(data[i - k:i], {})
+                own[data[i]] = own.get(data[i], 0) + 1
+    score, data = 0.0, b"\xff" * order + text + b"\xff"
+    for i in range(order, len(data)):
+        gone: set[int] = set()
+        for k in range(order, -1, -1):
+            left = {b: n for b, n in follow.get(data[i - k:i], {}).items() if b not in gone}
+            if left:
+                score += np.log10(left.get(data[i], len(left)) / (sum(left.values()) + len(left)))
+            if data[i] in left:
+                break
+            gone |= set(left)
+        else:
+            score -= np.log10(256 - len(gone))
+    return score
+
+
+def test_scores_equal_contexts_counted_by_hand(spark, docs, texts):
+    """At full depth, across blanks, and whatever the number of blocks."""
+    training = [(t or "").encode() for i, t in texts.items() if i % 4]
+    got = {r.doc_id: r.score for r in ppm.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    assert got == {i: pytest.approx(ppm_by_hand((t or "").encode(), training, 6), rel=1e-5) for i, t in texts.items()}
 
 
 def test_scores_of_odd_texts(docs, none):
