@@ -185,6 +185,12 @@ def test_scores_equal_contexts_counted_by_hand(spark, docs, texts):
     assert got == {i: pytest.approx(ppm_by_hand((t or "").encode(), training, 6), rel=1e-5) for i, t in texts.items()}
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    rows = [(i, "one two three four five six") for i in range(5)] + [(5, "six two four one five three")]
+    got = {r.doc_id: r.score for r in ppm.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") < 4).collect()}
+    assert got[4] > got[5] + 3
+
+
 def test_scores_of_odd_texts(docs, none):
     got = {r.doc_id: r for r in ppm.score_texts(docs, F.col("doc_id") != 11).collect()}
     assert got[5].n_tokens == got[6].n_tokens == 1 and got[5].score == got[6].score < 0 and got[11].score < got[8].score
