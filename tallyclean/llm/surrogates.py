@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyclean.sources.workspace import checkpoint_root
 
+#: Titles that a personal name follows.
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Mme", "Sr", "Sra", "Господин", "Госпожа"]
 #: Patterns of the values that are replaced, tried in this order at each place of a text.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -26,11 +28,9 @@ PATTERNS = {
     "card": r"(?<![\p{L}\d])\d{4}(?:[ -]\d{4}){3}(?!\d)|(?<![\p{L}\d])\d{13,19}(?![\p{L}\d])",
     "iban": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?:[A-Z0-9]{1,3})?(?![\p{L}\d])",
     "token": r"(?<![\p{L}\d])(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}(?![\p{L}\d])",
-    "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Herr|Frau|Mme|Sr|Sra|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?!\p{L})",
+    "name": rf"(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}})",
 }
 ANY = "|".join(PATTERNS.values())
-#: What every found value contains: a digit, an at sign or a title.
-TITLES = ["Mr", "Miss", "Ms", "Herr", "Frau", "Mme", "Sr", "Господин", "Госпожа"]
 FEMALE_TITLES = r"^(?:Mrs|Ms|Miss|Frau|Mme|Sra|Госпожа)\b"
 #: Given names by script and gender.
 GIVEN = {
@@ -150,6 +150,7 @@ def replace_personal_data(docs: DataFrame, key: str = "surrogates", count: str |
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
+    # Every value has a digit, an at sign or a title.
     possible = text.rlike("[0-9@]") | reduce(Column.__or__, [text.contains(f"{title} ") | text.contains(f"{title}. ") for title in TITLES])
     values = F.when(possible, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
     found = docs.withColumn("_values", values)

@@ -102,6 +102,14 @@ def test_surrogates(spark, none):
     assert surrogates.replace_personal_data(none).count() == 0
 
 
+def test_every_title_in_texts_without_digits(spark):
+    """The names are made up for this test."""
+    texts = [f"Then {title}{dot} Garcia came." for title in surrogates.TITLES for dot in ("", ".")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [r.text for r in surrogates.replace_personal_data(rows).collect()]
+    assert len(got) == len(texts) and not any("Garcia" in t for t in got)
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(400, 16))
