@@ -23,7 +23,14 @@ TITLES = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Mme", "Sr", "Sra", "Гос
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "phone": r"(?<![\p{L}\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)|(?<![\p{L}\d])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "phone": "|".join([
+        r"(?<![\p{L}\d+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+        r"(?<![\p{L}\d+])\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{1,4}){2,6}(?!\d)",
+        r"(?<![\p{L}\d])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
+        r"(?<![\p{L}\d])\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}(?!\d)",
+        r"(?<![\p{L}\d])0\d(?:(?:-\d\d){4}|(?:\.\d\d){4}|(?: \d\d){4})(?!\d)",
+        r"(?<![\p{L}\d])0\d{2,4}(?:-\d{3,4}-| \d{3,4} )\d{3,4}(?!\d)",
+    ]),
     "ssn": r"(?<![\p{L}\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\p{L}\d])\d{4}(?:[ -]\d{4}){3}(?!\d)|(?<![\p{L}\d])\d{13,19}(?![\p{L}\d])",
     "iban": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?:[A-Z0-9]{1,3})?(?![\p{L}\d])",

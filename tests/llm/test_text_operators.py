@@ -110,6 +110,21 @@ def test_every_title_in_texts_without_digits(spark):
     assert len(got) == len(texts) and not any("Garcia" in t for t in got)
 
 
+def test_written_forms_of_phone_numbers(spark):
+    """The numbers are made up for this test."""
+    numbers = [
+        "212-555-0187", "212.555.0187", "212 555 0187", "(212) 555-0187", "+1 (212) 555-0187", "+1 212 555 0187", "+12125550187",
+        "+33 1 23 45 67 89", "+44 20 7946 0958", "+49 (30) 1234 5678", "01 23 45 67 89", "01.23.45.67.89", "020 7946 0958",
+    ]
+    rows = spark.createDataFrame([(i, f"Call {n}, please.") for i, n in enumerate(numbers)], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(rows).collect()}
+    for i, number in enumerate(numbers):
+        new = got[i].removeprefix("Call ").removesuffix(", please.")
+        assert new != number and [c.isdigit() or c for c in new] == [c.isdigit() or c for c in number]
+    kept = "Version 1.2.3 of 2024-01-02, 10 000 of 12 500 sold, +5 to 7."
+    assert surrogates.replace_personal_data(spark.createDataFrame([(1, kept)], "doc_id bigint, text string")).first().text == kept
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(400, 16))
