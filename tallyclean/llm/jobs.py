@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyclean.llm import bpe, fingerprints, mixing, passages, ppm, quality, shingle_join, surrogates, toxicity, vector_neighbours
+from tallyclean.llm import (
+    alignment, bpe, fingerprints, mixing, packing, passages, ppm, quality, shingle_join, surrogates, toxicity, vector_neighbours,
+    whitening,
+)
+from tallyclean.llm.byte_tokens import read_tokenizer
 from tallyclean.sources.tables import read_table
 
 
@@ -83,3 +87,21 @@ def tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) ->
     """Number and digest of each document's token ids, and a digest of the decoded text."""
     found = bpe.encode_and_decode(read_table(spark, root, "documents"), bpe.read_definition(tokenizer_dir))
     return bpe.digests(found)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four directions of largest variance, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its word pieces, and how common the
+    linked id pairs are in the corpus."""
+    files = [read_tokenizer(tokenizer_dir, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    found = alignment.align_tokenizers(read_table(spark, root, "documents"), *files, digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' tokens packed into sequences of at most 1024."""
+    return packing.pack_documents(read_table(spark, root, "documents"), read_tokenizer(tokenizer_dir, "byte_bpe_50k.tiktoken"))
