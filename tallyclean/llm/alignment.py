@@ -30,7 +30,9 @@ from tallyclean.llm.shared_tables import kept, short_batches
 from tallyclean.llm.word_table import pack_refs, unpack_refs
 
 #: Most words whose alignment a task remembers.
-MOST_WORDS = 200_000
+MOST_WORDS = 100_000
+#: Words aligned together: enough to share the work, few enough to hold all their tokens.
+AT_ONCE = 8192
 _WORD = re.compile(r"(?<=\S) (?=\S)")
 _NONE = np.zeros(0, np.int64)
 
@@ -130,8 +132,8 @@ class Aligner:
         if len(self.number) > MOST_WORDS:
             self.clear()
         new = list({w for ws in words for w in ws} - self.number.keys())
-        if new:
-            self.learn(new)
+        for start in range(0, len(new), AT_ONCE):
+            self.learn(new[start:start + AT_ONCE])
         return [np.fromiter(map(self.number.__getitem__, ws), np.int64, len(ws)) for ws in words]
 
     def whole(self, texts: list[str]) -> Iterator[Fragment]:
@@ -216,30 +218,29 @@ def _aligner(ranks: bytes, model: bytes) -> Aligner:
     return Aligner(ranks, model)
 
 
-def _packed(number: int, ids: list, found: list[Fragment], digest: bool) -> pa.RecordBatch:
+def _packed(number: int, ids: list, found: list[Fragment]) -> pa.RecordBatch:
     """Documents as one row that holds their distinct pairs once, each with the number of
     documents that link it, and per document the places of its pairs in that list."""
     pairs, refs = np.unique(np.concatenate([f.pairs for f in found]), return_inverse=True)
-    groups = [f.groups[:-1] for f in found]
-    if digest:
-        groups = [g and hashlib.sha256(g.encode("ascii")).hexdigest() for g in groups]
-    row = [number, ids, [f.n_a for f in found], [f.n_b for f in found], [f.n_groups for f in found], groups, [len(f.pairs) for f in found],
+    row = [number, ids, [f.n_a for f in found], [f.n_b for f in found], [f.n_groups for f in found], [f.groups for f in found], [len(f.pairs) for f in found],
            pack_refs(refs), pack_refs(np.concatenate([f.links for f in found])), pairs, np.bincount(refs, minlength=len(pairs))]
     types = [pa.int64(), *[pa.list_(pa.int64())] * 4, pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary(), *[pa.list_(pa.int64())] * 2]
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], _NAMES)
 
 
-def _blocks(rows: Iterator[tuple[int | None, Fragment]], source: int, digest: bool, most_pairs: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def _blocks(rows: Iterator[tuple[int | None, Fragment]], source: int, digest: bool, most_pairs: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     number, ids, found, size = (TaskContext.get().partitionId() << 32) + source, [], [], 0
     for doc_id, fragment in rows:
+        groups = fragment.groups[:-1]
+        fragment.groups = hashlib.sha256(groups.encode("ascii")).hexdigest() if digest and groups else groups
         ids.append(doc_id)
         found.append(fragment)
         size += len(fragment.pairs) + len(fragment.groups) // 16 + 16
         if size >= most_pairs:
-            yield _packed(number, ids, found, digest)
+            yield _packed(number, ids, found)
             number, ids, found, size = number + 2, [], [], 0
     if ids:
-        yield _packed(number, ids, found, digest)
+        yield _packed(number, ids, found)
 
 
 def _long_texts(texts: DataFrame, files, most: int) -> DataFrame | None:
