@@ -1,11 +1,10 @@
 """Cleaning: parse guards, repairs, the date filter and deduplication by row key.
 
 The steps are separate operators (``keep_parseable``, ``repair``, ``keep_ordered_dates``,
-``dedup``) for jobs that need one of them. ``clean`` runs them all as one projection and
-one ranked window on row_id: rows passing every test rank first within their key, so
-the kept row is the first passing one, a key whose every row fails drops out, and a key
-is never lost when one copy has bad dates and another is fine. The only shuffle is the
-one on row_id, and Spark keeps one row per key inside each map task before it.
+``dedup``) for jobs that need one of them. ``clean`` runs them all: rows that fail a test are
+left out, then each key keeps the passing row whose raw text has the smallest hash. Every
+operator uses that hash, so all agree on the kept row. The only shuffle is the one on
+row_id; map tasks send one row per key, and only its columns that the query goes on to use.
 
 Every cast sits inside a ``when`` with its shape guard, so Catalyst reordering
 predicates cannot make a bad value reach a cast.
@@ -31,6 +30,7 @@ from tallyclean.schema import (
     LABEL_COLUMNS,
     RAW_COLUMNS,
     SIGNED_INTEGER,
+    TEXT_COLUMNS,
 )
 
 
@@ -102,22 +102,21 @@ def keep_ordered_dates(df: DataFrame, start: str = "order_date", end: str = "shi
     return df.where(dates_in_order(F.col(start), F.col(end)))
 
 
-def _survivor_order(columns: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in columns]
+def text_hash() -> Column:
+    """64 bits that stand for a raw row's whole text, null and empty text apart. Of the rows of
+    one key, the one with the smallest is preferred."""
+    text = F.concat_ws("\x1f", *[F.coalesce(c, F.lit("\x01")) for c in TEXT_COLUMNS])
+    return F.unhex(F.substring(F.md5(text), 1, 16))
 
 
-def rank_within_key(df: DataFrame, key: str = "row_id", order_by: list[str] | None = None) -> DataFrame:
-    """Adds ``_rank``: 1 for the row kept per key. Ties break on every other column, so the
-    survivor is the same in every run and in every operator that asks."""
-    order = order_by if order_by is not None else [c for c in df.columns if c != key]
-    w = Window.partitionBy(key).orderBy(*_survivor_order(order))
-    return df.withColumn("_rank", F.row_number().over(w))
+def dedup(df: DataFrame, order: Column | str, key: str = "row_id") -> DataFrame:
+    """One row per key: the one with the smallest ``order``. A null key is a key like any other.
 
-
-def dedup(df: DataFrame, key: str = "row_id", order_by: list[str] | None = None) -> DataFrame:
-    """One row per key. Spark inserts a partial per-key limit before the exchange, so a key
-    held by millions of rows sends at most one row per map task across the network."""
-    return rank_within_key(df, key, order_by).where(F.col("_rank") == 1).drop("_rank")
+    Spark keeps one row per key inside each map task, so a key held by millions of rows sends
+    one row per task, and only the columns that the query goes on to use.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def clean_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -131,7 +130,14 @@ def clean(raw: DataFrame) -> DataFrame:
     Rows that fail a test are left out before the shuffle. Constraints are not enforced
     here; ``validate.enforce`` does that before publishing.
     """
-    return dedup(clean_rows(raw)).select(*RAW_COLUMNS)
+    return dedup(clean_rows(raw.withColumn("_text", text_hash()), keep=("_text",)), "_text").select(*RAW_COLUMNS)
+
+
+def reject_reason() -> Column:
+    """Why a raw row alone cannot reach the clean table: 'unparseable', else 'bad_dates', else
+    null. Dates of unparseable rows are not read."""
+    dated = F.when(parseable(), dates_in_order(parse_order_date("order_date"), parse_ship_date("ship_date")))
+    return F.when(dated, F.lit(None)).when(parseable(), F.lit("bad_dates")).otherwise(F.lit("unparseable"))
 
 
 def rejects(raw: DataFrame, identity: list[str] | None = None) -> DataFrame:
@@ -141,36 +147,24 @@ def rejects(raw: DataFrame, identity: list[str] | None = None) -> DataFrame:
     both but another row with its row_id is the one ``clean`` keeps). The clean row count
     plus the reject count is the raw row count.
 
-    The kept row of each row_id is found by the same top-1 window as ``clean`` (the
-    smallest repaired values, ties broken by the raw text and then by a row number given
-    at the scan), which Spark limits per key inside each map task, so a row_id held by a
-    third of the table still sends one row per task; passing rows are then joined to
-    their key's kept row, a join adaptive execution splits when one key is hot. Nothing
-    ranks a whole group in one task.
+    Rows that fail a test need no other row. Of the rest, one aggregate finds the row_ids held
+    by several rows and the row kept of each; only those few keys are joined back, so no task
+    ranks or gathers a key's rows.
 
     ``identity`` names columns of ``raw`` that identify each row stably, such as a file
     scan's ``_metadata.file_path`` and ``_metadata.row_index``; without it the row number
     is Spark's monotonically increasing id, stable only when ``raw`` is a plain scan.
     """
-    ok = F.coalesce(parseable(), F.lit(False))
-    typed = raw.select(
-        *RAW_COLUMNS,
-        (F.struct(*identity) if identity else F.monotonically_increasing_id()).alias("_uid"),
-        *[F.when(ok, c).alias(f"_c_{n}") for c, n in zip(repaired_columns(), RAW_COLUMNS)],
-        ok.alias("_ok"),
-    )
-    dates_ok = dates_in_order(F.col("_c_order_date"), F.col("_c_ship_date"))
-    staged = typed.withColumn(
-        "_stage", F.when(~F.col("_ok"), F.lit("unparseable")).when(~dates_ok, F.lit("bad_dates"))
-    )
-    order = [f"_c_{n}" for n in RAW_COLUMNS if n != "row_id"] + RAW_COLUMNS[1:] + ["_uid"]
-    passing = staged.where(F.col("_stage").isNull()).select("row_id", *order)
-    kept = dedup(passing, "row_id", order).select("row_id", F.col("_uid").alias("_kept"))
-    reason = F.coalesce(
-        F.col("_stage"), F.when(F.col("_uid") != F.col("_kept"), F.lit("duplicate"))
+    place = F.struct(text_hash(), *(identity or [F.monotonically_increasing_id()]))
+    staged = raw.select(*RAW_COLUMNS, place.alias("_place"), reject_reason().alias("_reason"))
+    passing = F.when(F.col("_reason").isNull(), F.col("row_id"))
+    repeated = (
+        staged.where(F.col("_reason").isNull()).groupBy(F.col("row_id").alias("_key"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_kept")).where("_rows > 1").drop("_rows")
     )
+    reason = F.coalesce(F.col("_reason"), F.when(F.col("_place") != F.col("_kept"), F.lit("duplicate")))
     return (
-        staged.join(kept, "row_id", "left")
+        staged.join(repeated, passing == F.col("_key"), "left")
         .select(*RAW_COLUMNS, reason.alias("reject_reason"))
         .where(F.col("reject_reason").isNotNull())
     )

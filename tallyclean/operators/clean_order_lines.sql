@@ -1,7 +1,12 @@
 -- The clean table, in DuckDB SQL: parse guards, repairs, date filter, then one row per
--- row_id, keeping the row that sorts first on the repaired columns (nulls last).
+-- row_id, keeping the row whose raw text has the smallest hash.
 WITH guarded AS (
-    SELECT *
+    SELECT *, substr(md5(concat_ws(chr(31),
+        coalesce(order_id, chr(1)), coalesce(order_date, chr(1)), coalesce(ship_date, chr(1)), coalesce(ship_mode, chr(1)),
+        coalesce(customer_id, chr(1)), coalesce(customer_name, chr(1)), coalesce(segment, chr(1)), coalesce(country_region, chr(1)),
+        coalesce(city, chr(1)), coalesce(state_province, chr(1)), coalesce(postal_code, chr(1)), coalesce(region, chr(1)),
+        coalesce(product_id, chr(1)), coalesce(category, chr(1)), coalesce(sub_category, chr(1)), coalesce(product_name, chr(1)),
+        coalesce(sales, chr(1)), coalesce(quantity, chr(1)), coalesce(discount, chr(1)), coalesce(profit, chr(1)))), 1, 16) AS preferred
     FROM order_lines_raw
     WHERE row_id IS NOT NULL AND row_id >= 0
       AND regexp_full_match(trim(replace(replace(sales, '$', ''), ',', ''), ' '), '-?[0-9]+\.?[0-9]*')
@@ -11,6 +16,7 @@ WITH guarded AS (
 ),
 repaired AS (
     SELECT
+        preferred,
         row_id,
         upper(trim(order_id, ' ')) AS order_id,
         CASE WHEN regexp_full_match(trim(order_date, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -49,13 +55,7 @@ dated AS (
     WHERE order_date IS NOT NULL AND ship_date IS NOT NULL AND ship_date >= order_date
 ),
 ranked AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY row_id
-        ORDER BY order_id NULLS LAST, order_date NULLS LAST, ship_date NULLS LAST, ship_mode NULLS LAST,
-                 customer_id NULLS LAST, customer_name NULLS LAST, segment NULLS LAST, country_region NULLS LAST,
-                 city NULLS LAST, state_province NULLS LAST, postal_code NULLS LAST, region NULLS LAST,
-                 product_id NULLS LAST, category NULLS LAST, sub_category NULLS LAST, product_name NULLS LAST,
-                 sales NULLS LAST, quantity NULLS LAST, discount NULLS LAST, profit NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY preferred) AS rn
     FROM dated
 )
 SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment,

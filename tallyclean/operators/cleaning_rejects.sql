@@ -1,6 +1,6 @@
 -- Every raw row left out of clean_order_lines, with the first reason that applies:
--- unparseable, bad_dates, or duplicate (another passing row of its row_id is kept; ties
--- on the repaired values break on the raw text).
+-- unparseable, bad_dates, or duplicate (another passing row of its row_id is kept: the one
+-- whose raw text has the smallest hash).
 WITH base AS (
     SELECT *, coalesce(row_id IS NOT NULL AND row_id >= 0
           AND regexp_full_match(trim(replace(replace(sales, '$', ''), ',', ''), ' '), '-?[0-9]+\.?[0-9]*')
@@ -11,7 +11,6 @@ WITH base AS (
 ),
 typed AS (
     SELECT *,
-        upper(trim(order_id, ' ')) AS c_order_id,
         CASE WHEN ok AND regexp_full_match(trim(order_date, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                  THEN CAST(strptime(trim(order_date, ' '), '%Y-%m-%d') AS DATE)
              WHEN ok AND regexp_full_match(trim(order_date, ' '), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
@@ -19,28 +18,7 @@ typed AS (
         CASE WHEN ok AND regexp_full_match(trim(ship_date, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                  THEN CAST(strptime(trim(ship_date, ' '), '%Y-%m-%d') AS DATE)
              WHEN ok AND regexp_full_match(trim(ship_date, ' '), '[0-9]{4}/[0-9]{2}/[0-9]{2}')
-                 THEN CAST(strptime(trim(ship_date, ' '), '%Y/%m/%d') AS DATE) END AS c_ship_date,
-        array_to_string(list_transform(regexp_extract_all(lower(trim(ship_mode, ' ')), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
-            lambda w: upper(w[1]) || w[2:]), '') AS c_ship_mode,
-        upper(trim(customer_id, ' ')) AS c_customer_id,
-        trim(customer_name, ' ') AS c_customer_name,
-        array_to_string(list_transform(regexp_extract_all(lower(trim(segment, ' ')), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
-            lambda w: upper(w[1]) || w[2:]), '') AS c_segment,
-        trim(country_region, ' ') AS c_country_region,
-        trim(city, ' ') AS c_city,
-        trim(state_province, ' ') AS c_state_province,
-        regexp_replace(trim(postal_code, ' '), '\.0$', '') AS c_postal_code,
-        array_to_string(list_transform(regexp_extract_all(lower(trim(region, ' ')), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
-            lambda w: upper(w[1]) || w[2:]), '') AS c_region,
-        upper(trim(product_id, ' ')) AS c_product_id,
-        array_to_string(list_transform(regexp_extract_all(lower(trim(category, ' ')), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
-            lambda w: upper(w[1]) || w[2:]), '') AS c_category,
-        trim(sub_category, ' ') AS c_sub_category,
-        trim(product_name, ' ') AS c_product_name,
-        CASE WHEN ok THEN abs(CAST(trim(replace(replace(sales, '$', ''), ',', ''), ' ') AS DECIMAL(14, 4))) END AS c_sales,
-        CASE WHEN ok THEN abs(CAST(trim(quantity, ' ') AS INTEGER)) END AS c_quantity,
-        CASE WHEN ok THEN abs(CAST(trim(discount, ' ') AS DECIMAL(6, 4))) END AS c_discount,
-        CASE WHEN ok THEN CAST(trim(replace(replace(profit, '$', ''), ',', ''), ' ') AS DECIMAL(14, 4)) END AS c_profit
+                 THEN CAST(strptime(trim(ship_date, ' '), '%Y/%m/%d') AS DATE) END AS c_ship_date
     FROM base
 ),
 staged AS (
@@ -50,17 +28,12 @@ staged AS (
     FROM typed
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY
-        c_order_id NULLS LAST, c_order_date NULLS LAST, c_ship_date NULLS LAST, c_ship_mode NULLS LAST,
-        c_customer_id NULLS LAST, c_customer_name NULLS LAST, c_segment NULLS LAST, c_country_region NULLS LAST,
-        c_city NULLS LAST, c_state_province NULLS LAST, c_postal_code NULLS LAST, c_region NULLS LAST,
-        c_product_id NULLS LAST, c_category NULLS LAST, c_sub_category NULLS LAST, c_product_name NULLS LAST,
-        c_sales NULLS LAST, c_quantity NULLS LAST, c_discount NULLS LAST, c_profit NULLS LAST,
-        order_id NULLS LAST, order_date NULLS LAST, ship_date NULLS LAST, ship_mode NULLS LAST, customer_id NULLS LAST,
-        customer_name NULLS LAST, segment NULLS LAST, country_region NULLS LAST, city NULLS LAST,
-        state_province NULLS LAST, postal_code NULLS LAST, region NULLS LAST, product_id NULLS LAST,
-        category NULLS LAST, sub_category NULLS LAST, product_name NULLS LAST, sales NULLS LAST,
-        quantity NULLS LAST, discount NULLS LAST, profit NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY substr(md5(concat_ws(chr(31),
+        coalesce(order_id, chr(1)), coalesce(order_date, chr(1)), coalesce(ship_date, chr(1)), coalesce(ship_mode, chr(1)),
+        coalesce(customer_id, chr(1)), coalesce(customer_name, chr(1)), coalesce(segment, chr(1)), coalesce(country_region, chr(1)),
+        coalesce(city, chr(1)), coalesce(state_province, chr(1)), coalesce(postal_code, chr(1)), coalesce(region, chr(1)),
+        coalesce(product_id, chr(1)), coalesce(category, chr(1)), coalesce(sub_category, chr(1)), coalesce(product_name, chr(1)),
+        coalesce(sales, chr(1)), coalesce(quantity, chr(1)), coalesce(discount, chr(1)), coalesce(profit, chr(1)))), 1, 16)) AS rn
     FROM staged WHERE stage IS NULL
 )
 SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, country_region, city,

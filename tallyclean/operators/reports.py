@@ -216,7 +216,7 @@ def approx_monthly_orders(clean: DataFrame) -> DataFrame:
     )
 
 
-def _dirty_amount(name: str) -> Column:
+def dirty_amount(name: str) -> Column:
     """Raw amount without '$' and ',', untrimmed, when it is a plain signed number."""
     digits = F.translate(F.col(name), "$,", "")
     return F.when(digits.rlike(SIGNED_NUMBER), digits.cast("decimal(38,4)"))
@@ -230,8 +230,8 @@ def business_summary(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """
     dirty = raw.agg(
         F.count(F.lit(1)).cast(EXACT).alias("d_total_line_items"),
-        F.sum(_dirty_amount("profit")).cast(EXACT).alias("d_total_profit"),
-        F.sum(_dirty_amount("sales")).cast(EXACT).alias("d_total_sales"),
+        F.sum(dirty_amount("profit")).cast(EXACT).alias("d_total_profit"),
+        F.sum(dirty_amount("sales")).cast(EXACT).alias("d_total_sales"),
     )
     cleaned = clean.agg(
         F.count(F.lit(1)).cast(EXACT).alias("c_total_line_items"),

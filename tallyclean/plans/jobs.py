@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyclean.operators import clean as C
+from tallyclean.operators import customers, order_lines
 from tallyclean.operators import inject as G
 from tallyclean.operators import quality as Q
 from tallyclean.operators import reports as A
@@ -19,7 +20,9 @@ from tallyclean.operators import validate as V
 from tallyclean.functions.numbers import parse_discount, parse_quantity
 from tallyclean.functions.numbers import parse_money as parse_money_text
 from tallyclean.functions.text import normalize_id, normalize_label, normalize_postal, strip_spaces
+from tallyclean.operators.change_log import change_log
 from tallyclean.operators.render import clean_as_text
+from tallyclean.operators.sales_impact import sales_impact_by_defect as impact_of_defects
 from tallyclean.plans.merge import merge_feed
 from tallyclean.plans.run import RunStopped, clean_and_report
 from tallyclean.schema import CSV_HEADER, FREE_TEXT_COLUMNS, ID_COLUMNS, LABEL_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
@@ -151,7 +154,7 @@ def filter_valid_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_by_row_id(spark: SparkSession, root: str) -> DataFrame:
     """One raw row per row_id among the parseable rows, raw columns unchanged."""
-    return C.dedup(C.keep_parseable(raw_table(spark, root)))
+    return C.dedup(C.keep_parseable(raw_table(spark, root)), C.text_hash())
 
 
 def _rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -177,6 +180,22 @@ def label_variants(spark: SparkSession, root: str) -> DataFrame:
     return Q.label_variants(raw_table(spark, root))
 
 
+def cleaning_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell that cleaning repaired, with its raw and its clean text, written beside the
+    clean table."""
+    return _publish_report(change_log(raw_table(spark, root)), job_dir(spark, "clean_order_lines", root), "change_log")
+
+
+def sales_impact_by_defect(spark: SparkSession, root: str) -> DataFrame:
+    """The gap between dirty and clean sales, split by the defect that causes it."""
+    return impact_of_defects(raw_table(spark, root))
+
+
+def double_entered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines entered under more than one row id, with the sales they count too often."""
+    return order_lines.double_entered(C.clean_rows(raw_table(spark, root)))
+
+
 # ---- constraints ----------------------------------------------------------------------
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
@@ -236,6 +255,21 @@ def approx_monthly_orders(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_monthly_orders(clean_table(spark, root))
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-order month order again, and what they spend."""
+    return customers.customer_retention(clean_table(spark, root))
+
+
+def customer_region_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose clean rows carry more than one region or segment."""
+    return customers.customer_conflicts(clean_table(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that customers buy in the same order, and whether more often than by chance."""
+    return order_lines.bought_together(C.clean_rows(raw_table(spark, root)))
+
+
 def business_summary(spark: SparkSession, root: str) -> DataFrame:
     """Dirty against clean totals, exported ordered by metric name."""
     raw = raw_table(spark, root)

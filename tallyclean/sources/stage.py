@@ -3,9 +3,12 @@
 Every save writes a new version folder ``<root>/<name>/v=<sequence>``. Only after the
 data is written (and, when asked, checked) is a ``_PUBLISHED`` marker created in it.
 Readers take the newest version holding the marker. A save that fails or is stopped
-part way leaves the previous version readable, and a finished save wholly replaces it
-for every reader. Nothing is deleted: earlier versions stay for rollback until the
-storage retention policy removes them.
+part way leaves the previous version readable, and a finished save wholly replaces it.
+
+Folders are removed only if this process created them: the folder of a save that failed, and
+versions that a finished save replaced. So repeated saves leave one copy, and a DataFrame
+read from a replaced version can no longer be evaluated. What other processes left behind,
+such as the unmarked folder of a killed one, is never read and never touched.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 _PREFIX = "v="
 MARKER = "_PUBLISHED"
 
+# Version folders that this process created and has not removed.
+_created: set[str] = set()
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -60,16 +66,32 @@ def latest_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{root}/{name}/{versions[-1]}"
 
 
+def _remove_created(spark: SparkSession, paths: list[str]) -> None:
+    for path in paths:
+        if path in _created:
+            fs, p, _ = _fs(spark, path)
+            fs.delete(p, True)
+            _created.discard(path)
+
+
 def publish(spark: SparkSession, root: str, name: str, write: Callable[[str], None],
-            check: Callable[[str], None] | None = None) -> str:
+            check: Callable[[str], None] | None = None, replace: bool = True) -> str:
     """Run ``write(folder)`` into a new version folder, then ``check(folder)``, then mark
-    the version published. Returns the folder."""
+    the version published. Returns the folder. With ``replace``, the versions that this
+    process published before are removed; without, all versions together are the output."""
     path = f"{root}/{name}/{_next_version(spark, root, name)}"
-    write(path)
-    if check is not None:
-        check(path)
-    fs, p, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), False).close()
+    _created.add(path)
+    try:
+        write(path)
+        if check is not None:
+            check(path)
+        fs, p, jvm = _fs(spark, path)
+        fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), False).close()
+    except BaseException:
+        _remove_created(spark, [path])
+        raise
+    if replace:
+        _remove_created(spark, [other for other in sorted(_created) if other.startswith(f"{root}/{name}/{_PREFIX}") and other < path])
     return path
 
 
@@ -97,9 +119,3 @@ def save_stage(df: DataFrame, root: str, name: str, partition_by: list[str] | No
 def read_stage(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The newest published version of stage ``name``."""
     return spark.read.parquet(latest_path(spark, root, name))
-
-
-def refresh_stage(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Save ``df`` as stage ``name`` and read it back from storage."""
-    save_stage(df, root, name)
-    return read_stage(df.sparkSession, root, name)

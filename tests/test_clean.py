@@ -149,13 +149,20 @@ def test_hot_row_key(spark):
     raw = raw_df(spark, rows)
     clean = C.clean(raw.repartition(6))
     assert clean.count() == 50
-    assert clean.where(F.col("row_id") == 9000000000).collect()[0].city == "Alpha"
+    kept = [c.where(F.col("row_id") == 9000000000).first() for c in (clean, C.clean(raw.repartition(3)))]
+    assert kept[0] == kept[1] and kept[0] in C.clean_rows(raw).collect()
     rejects = C.rejects(raw)
     assert rejects.count() == 399 and rejects.where(F.col("reject_reason") != "duplicate").count() == 0
     numbered = raw.withColumn("n", F.monotonically_increasing_id()).repartition(6)
     assert C.rejects(numbered, identity=["n"]).count() == 399
 
 
+def test_overflow_behind_bad_dates_is_no_failure(spark):
+    raw = raw_df(spark, [line(0), line(1, sales="9" * 30, ship_date="2020-01-01")])
+    assert C.clean(raw).count() == 1
+    assert [r.reject_reason for r in C.rejects(raw).collect()] == ["bad_dates"]
+
+
 def test_reject_summary(spark, edge):
     raw, _ = edge
     got = {r.reject_reason: r.rows for r in C.reject_summary(C.rejects(raw), raw).collect()}

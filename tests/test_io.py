@@ -97,6 +97,49 @@ def test_ordered_single_file(spark, scratch):
     assert ids == list(range(5000))
 
 
+class JoiningFileSystem:
+    """A stand-in for a file system that joins files by itself, over the local one."""
+
+    def __init__(self, fs):
+        self.fs, self.joined = fs, 0
+
+    def __getattr__(self, name):
+        return getattr(self.fs, name)
+
+    def hasPathCapability(self, path, capability):
+        return capability == "fs.capability.paths.concat"
+
+    def concat(self, first, parts):
+        self.joined = len(parts)
+        with open(first.toUri().getPath(), "ab") as out:
+            for part in parts:
+                with open(part.toUri().getPath(), "rb") as data:
+                    out.write(data.read())
+        os.remove(os.path.join(os.path.dirname(first.toUri().getPath()), f".{first.getName()}.crc"))
+
+
+def test_single_file_joined_by_the_file_system(spark, scratch, monkeypatch):
+    from tallyclean.sources import files
+    df = spark.range(0, 5000, 1, 8).select(F.col("id").alias("row_id"), (F.col("id") % 7).cast("string").alias('a,"b'))
+    plain = write_csv(df, f"{scratch}/one.csv", order_by=[F.col("row_id")], single_file=True)
+    real, used = files._jfs, []
+
+    def joining(spark, path):
+        fs, p, jvm = real(spark, path)
+        used.append(JoiningFileSystem(fs))
+        return used[-1], p, jvm
+
+    monkeypatch.setattr(files, "_jfs", joining)
+    joined = write_csv(df, f"{scratch}/two.csv", order_by=[F.col("row_id")], single_file=True)
+    with open(plain, "rb") as a, open(joined, "rb") as b:
+        assert a.read() == b.read()
+    assert used[0].joined > 1
+    assert sorted(f for f in os.listdir(scratch) if not f.startswith(".")) == ["one.csv", "two.csv"]
+    empty = write_csv(df.where("row_id < 0"), f"{scratch}/none.csv", single_file=True)
+    with open(empty, encoding="utf-8") as fh:
+        assert fh.read() == 'row_id,"a,""b"\n'
+
+
 def test_stage_publishes_whole_or_not_at_all(spark, scratch):
     a = spark.range(3).toDF("x")
     S.save_stage(a, scratch, "t")
@@ -112,6 +155,14 @@ def test_stage_publishes_whole_or_not_at_all(spark, scratch):
     with pytest.raises(Exception):
         S.save_stage(spark.range(2).select(F.raise_error(F.lit("boom")).alias("x")), scratch, "t")
     assert S.read_stage(spark, scratch, "t").count() == 5
+    assert len(os.listdir(f"{scratch}/t")) == 1
+
+
+def test_versions_of_other_processes_stay(spark, scratch, monkeypatch):
+    S.save_stage(spark.range(3).toDF("x"), scratch, "t")
+    monkeypatch.setattr(S, "_created", set())
+    S.save_stage(spark.range(5).toDF("x"), scratch, "t")
+    assert S.read_stage(spark, scratch, "t").count() == 5 and len(os.listdir(f"{scratch}/t")) == 2
 
 
 def test_manifest_json_round_trip(spark, scratch):
