@@ -31,23 +31,35 @@ def _slashes(t: Column) -> Column:
     return F.translate(t, "/", "-")
 
 
-def parse_by_shape(c: Column | str, shapes) -> Column:
+ORDER_DATES = [(ISO_DATE, _iso), (MDY_DATE, _month_first)]
+SHIP_DATES = [(ISO_DATE, _iso), (YMD_DATE, _slashes)]
+
+
+def parse_by_shape(c: Column | str, shapes, strict: bool = True) -> Column:
     """Trim, then read with the rearrangement of the first matching shape; other text is
     null. A well-shaped value that is no calendar date fails the job, whether or not the
-    session casts in ANSI mode."""
+    session casts in ANSI mode; without ``strict`` it is null."""
     t = F.trim(_col(c))
     out = None
     for pattern, to_iso in shapes:
-        parsed = F.coalesce(to_iso(t).cast("date"), F.raise_error(F.concat(F.lit("not a calendar date: "), t)))
+        parsed = to_iso(t).try_cast("date")
+        if strict:
+            parsed = F.coalesce(parsed, F.raise_error(F.concat(F.lit("not a calendar date: "), t)))
         out = F.when(t.rlike(pattern), parsed) if out is None else out.when(t.rlike(pattern), parsed)
     return out
 
 
-def parse_order_date(c: Column | str) -> Column:
+def impossible_date(c: Column | str, shapes) -> Column:
+    """True for text that has the shape of a date but is none."""
+    shaped = F.trim(_col(c)).rlike("|".join(f"(?:{pattern})" for pattern, _ in shapes))
+    return shaped & parse_by_shape(c, shapes, strict=False).isNull()
+
+
+def parse_order_date(c: Column | str, strict: bool = True) -> Column:
     """Order dates: yyyy-MM-dd or MM/dd/yyyy."""
-    return parse_by_shape(c, [(ISO_DATE, _iso), (MDY_DATE, _month_first)])
+    return parse_by_shape(c, ORDER_DATES, strict)
 
 
-def parse_ship_date(c: Column | str) -> Column:
+def parse_ship_date(c: Column | str, strict: bool = True) -> Column:
     """Ship dates: yyyy-MM-dd or yyyy/MM/dd."""
-    return parse_by_shape(c, [(ISO_DATE, _iso), (YMD_DATE, _slashes)])
+    return parse_by_shape(c, SHIP_DATES, strict)

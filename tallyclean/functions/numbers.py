@@ -23,31 +23,32 @@ def is_signed_number(c: Column | str) -> Column:
     return _col(c).rlike(SIGNED_NUMBER)
 
 
-def _or_fail(value: Column, text: Column, what: str) -> Column:
-    """``value``, or a failed job when a well-shaped ``text`` did not fit its type (also
-    when the session does not cast in ANSI mode)."""
-    return F.coalesce(value, F.raise_error(F.concat(F.lit(f"{what} out of range: "), text)))
+def _fitting(text: Column, kind, what: str, strict: bool) -> Column:
+    """A well-shaped ``text`` as ``kind``. If it does not fit, the job fails, whether or not the
+    session casts in ANSI mode; without ``strict`` the value is null."""
+    value = text.try_cast(kind)
+    return F.coalesce(value, F.raise_error(F.concat(F.lit(f"{what} out of range: "), text))) if strict else value
 
 
-def parse_money(c: Column | str, absolute: bool) -> Column:
+def parse_money(c: Column | str, absolute: bool, strict: bool = True) -> Column:
     """Currency text to decimal(14,4), half away from zero; null when it has no number shape."""
     digits = money_digits(c)
-    value = _or_fail(digits.cast(MONEY), digits, "amount")
+    value = _fitting(digits, MONEY, "amount", strict)
     if absolute:
         value = F.abs(value)
     return F.when(is_signed_number(digits), value)
 
 
-def parse_quantity(c: Column | str) -> Column:
+def parse_quantity(c: Column | str, strict: bool = True) -> Column:
     """Whole-number text to its absolute value as int; null when it has no integer shape."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(SIGNED_INTEGER), F.abs(_or_fail(t.cast("int"), t, "quantity")))
+    return F.when(t.rlike(SIGNED_INTEGER), F.abs(_fitting(t, "int", "quantity", strict)))
 
 
-def parse_discount(c: Column | str) -> Column:
+def parse_discount(c: Column | str, strict: bool = True) -> Column:
     """Fraction text to its absolute value as decimal(6,4); values above 1 are kept."""
     t = F.trim(_col(c))
-    return F.when(is_signed_number(t), F.abs(_or_fail(t.cast(FRACTION), t, "discount")))
+    return F.when(is_signed_number(t), F.abs(_fitting(t, FRACTION, "discount", strict)))
 
 
 def plain_double_text(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyclean.functions.dates import parse_order_date, parse_ship_date
+from tallyclean.functions.dates import ORDER_DATES, SHIP_DATES, impossible_date, parse_order_date, parse_ship_date
 from tallyclean.functions.numbers import (
     is_signed_number,
     money_digits,
@@ -72,8 +72,9 @@ def keep_valid_dates(raw: DataFrame) -> DataFrame:
     return raw.where(both & dates_in_order(order_date, ship_date))
 
 
-def repaired_columns() -> list[Column]:
-    """The 21 clean columns computed from raw text, in clean-table order."""
+def repaired_columns(strict: bool = True) -> list[Column]:
+    """The 21 clean columns computed from raw text, in clean-table order. Well-shaped values that
+    no column can hold fail the job, or are null without ``strict``."""
     out: dict[str, Column] = {"row_id": F.col("row_id")}
     for c in ID_COLUMNS:
         out[c] = normalize_id(c)
@@ -82,19 +83,19 @@ def repaired_columns() -> list[Column]:
     for c in FREE_TEXT_COLUMNS:
         out[c] = strip_spaces(c)
     out["postal_code"] = normalize_postal("postal_code")
-    out["order_date"] = parse_order_date("order_date")
-    out["ship_date"] = parse_ship_date("ship_date")
-    out["sales"] = parse_money("sales", absolute=True)
-    out["profit"] = parse_money("profit", absolute=False)
-    out["quantity"] = parse_quantity("quantity")
-    out["discount"] = parse_discount("discount")
+    out["order_date"] = parse_order_date("order_date", strict=strict)
+    out["ship_date"] = parse_ship_date("ship_date", strict=strict)
+    out["sales"] = parse_money("sales", absolute=True, strict=strict)
+    out["profit"] = parse_money("profit", absolute=False, strict=strict)
+    out["quantity"] = parse_quantity("quantity", strict=strict)
+    out["discount"] = parse_discount("discount", strict=strict)
     return [out[c].alias(c) for c in RAW_COLUMNS]
 
 
-def repair(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def repair(raw: DataFrame, keep: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
     """Type and normalise every column of rows that passed ``keep_parseable``; columns
     named in ``keep`` are carried along unchanged."""
-    return raw.select(*repaired_columns(), *keep)
+    return raw.select(*repaired_columns(strict), *keep)
 
 
 def keep_ordered_dates(df: DataFrame, start: str = "order_date", end: str = "ship_date") -> DataFrame:
@@ -119,9 +120,19 @@ def dedup(df: DataFrame, order: Column | str, key: str = "row_id") -> DataFrame:
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def clean_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_rows(raw: DataFrame, keep: tuple[str, ...] = (), strict: bool = True) -> DataFrame:
     """Every passing raw row, repaired and typed, before deduplication."""
-    return keep_ordered_dates(repair(keep_parseable(raw), keep))
+    return keep_ordered_dates(repair(keep_parseable(raw), keep, strict))
+
+
+def impossible() -> Column:
+    """True for a raw row on which cleaning fails: it would pass but holds a well-shaped date or
+    number that does not exist or fit."""
+    dates = parse_order_date("order_date", strict=False), parse_ship_date("ship_date", strict=False)
+    no_date = impossible_date("order_date", ORDER_DATES) | impossible_date("ship_date", SHIP_DATES)
+    numbers = [parse_money("sales", True, False), parse_money("profit", False, False), parse_quantity("quantity", False), parse_discount("discount", False)]
+    no_number = dates_in_order(*dates) & F.exists(F.array(*[n.isNull() for n in numbers]), lambda x: x)
+    return F.coalesce(parseable() & (F.coalesce(no_date, F.lit(False)) | no_number), F.lit(False))
 
 
 def clean(raw: DataFrame) -> DataFrame:

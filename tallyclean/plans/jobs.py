@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyclean.operators import clean as C
-from tallyclean.operators import customers, order_lines
+from tallyclean.operators import customers, feed_reports, order_lines
 from tallyclean.operators import inject as G
 from tallyclean.operators import quality as Q
 from tallyclean.operators import reports as A
@@ -293,9 +293,17 @@ def sample_exact_rows(spark: SparkSession, root: str) -> DataFrame:
     return G.pick(source_table(spark, root), "row_id", 60, G.SEED, "negative_sales", F.col("sales") > 0)
 
 
+def _canonical(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The source as text, rendered once and stored for ``job``: drawing defects reads it several
+    times."""
+    out = job_dir(spark, job, root)
+    save_stage(G.render_canonical_text(source_table(spark, root)), out, "canonical_text")
+    return read_stage(spark, out, "canonical_text")
+
+
 def _injected(*kinds: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return G.corrupt(G.render_canonical_text(source_table(spark, root)), G.plan_of(*kinds))
+        return G.corrupt(_canonical(spark, root, job.__name__), G.plan_of(*kinds))
     return job
 
 
@@ -319,7 +327,7 @@ del _f, _n
 
 def corruption_manifest(spark: SparkSession, root: str) -> DataFrame:
     """What the default injection plan asks for; fails when a draw falls short."""
-    return _dirty(spark, root)[1]
+    return _dirty(spark, root, "corruption_manifest")[1]
 
 
 def inject_defects_by_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -363,6 +371,21 @@ def dq_summary_by_file(spark: SparkSession, root: str) -> DataFrame:
     return Q.profile_by(load_feed_with_files(feed_table(spark, root)), "file_name", is_row="is_row")
 
 
+def check_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """What is wrong with each export file, before any is loaded."""
+    return feed_reports.check_files(feed_table(spark, root))
+
+
+def reject_summary_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each export file that cleaning rejects, per reason."""
+    return feed_reports.rejects_by_file(feed_table(spark, root))
+
+
+def monthly_sales_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How each order month's sales grew as later files brought late lines."""
+    return feed_reports.monthly_restatement(feed_table(spark, root))
+
+
 def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
     """Writes the clean table as one CSV file ordered by row_id and reads it back."""
     out = job_dir(spark, "export_clean_csv", root)
@@ -387,15 +410,16 @@ def clean_idempotence(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- defect injection with outputs ---------------------------------------------------
 
-def _dirty(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return G.make_dirty(source_table(spark, root))
+def _dirty(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:
+    """The dirty table and its manifest; fails when any kind has too few eligible rows."""
+    return G.corrupt(_canonical(spark, root, job)), G.manifest(source_table(spark, root))
 
 
 def make_dirty_table(spark: SparkSession, root: str) -> DataFrame:
     """The dirty table with its manifest: both are published (Parquet stage, CSV file and
     JSON manifest) and the dirty rows are read back from the stage."""
     out = job_dir(spark, "make_dirty_table", root)
-    dirty, manifest = _dirty(spark, root)
+    dirty, manifest = _dirty(spark, root, "make_dirty_table")
     save_stage(dirty, out, "dirty")
     stored = read_stage(spark, out, "dirty")
     publish(spark, out, "dirty_csv",
@@ -408,7 +432,7 @@ def make_dirty_table(spark: SparkSession, root: str) -> DataFrame:
 def write_dirty_csv(spark: SparkSession, root: str) -> DataFrame:
     """Writes the dirty table as one CSV file with the export header; reads it back."""
     out = job_dir(spark, "write_dirty_csv", root)
-    dirty, _ = _dirty(spark, root)
+    dirty, _ = _dirty(spark, root, "write_dirty_csv")
     folder = publish(spark, out, "dirty_csv",
                      lambda f: write_csv(dirty, f"{f}/orders_dirty.csv", header=CSV_HEADER, single_file=True,
                                        empty_as_null=True))
@@ -418,21 +442,21 @@ def write_dirty_csv(spark: SparkSession, root: str) -> DataFrame:
 def write_manifest_json(spark: SparkSession, root: str) -> DataFrame:
     """Writes the corruption manifest as JSON and reads it back."""
     out = job_dir(spark, "write_manifest_json", root)
-    _, manifest = _dirty(spark, root)
+    _, manifest = _dirty(spark, root, "write_manifest_json")
     folder = publish(spark, out, "manifest", lambda f: write_manifest(manifest, f"{f}/manifest.json"))
     return read_manifest(spark, f"{folder}/manifest.json")
 
 
 def detected_vs_injected(spark: SparkSession, root: str) -> DataFrame:
     """Per quality check: defects the plan injected that feed it, against rows it finds."""
-    dirty, _ = _dirty(spark, root)
+    dirty, _ = _dirty(spark, root, "detected_vs_injected")
     return G.detected_vs_injected(Q.profile(dirty))
 
 
 def corrupt_clean_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Mismatches per clean column between cleaning the dirty table and cleaning the
     undamaged text rows, plus missing and extra row keys."""
-    canonical = G.render_canonical_text(source_table(spark, root))
+    canonical = _canonical(spark, root, "corrupt_clean_round_trip")
     return G.round_trip(C.clean(canonical), C.clean(G.corrupt(canonical)))
 
 
@@ -485,9 +509,8 @@ def stream_clean_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_quality_profile(spark: SparkSession, root: str) -> DataFrame:
-    """The ten quality counts kept by streaming queries over the raw lines."""
+    """The ten quality counts kept by a streaming query over the raw lines."""
     out = job_dir(spark, "stream_quality_profile", root)
     raw = _stream_of(spark, root, "order_lines_raw", RAW_SCHEMA)
-    for q in start_profile(raw, f"{out}/counts", f"{out}/checkpoint"):
-        q.awaitTermination()
+    start_profile(raw, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
     return current_profile(spark, f"{out}/counts")

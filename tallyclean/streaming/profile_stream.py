@@ -1,10 +1,9 @@
 """Keeping the ten quality counts current while raw lines arrive.
 
-Two streaming queries share the raw stream. One adds each micro-batch's nine check
-counts and row count; the other keeps every row_id seen so far in its dedup state and
-adds how many first appear in the batch. Each batch's numbers are published under its
-batch id, so a replayed batch after a restart replaces rather than adds. The profile is
-then rows minus distinct keys for duplicate_rows and the summed check counts.
+One streaming query tests each arriving row and, in its deduplication state, remembers every
+row_id seen so far. A row adds 1 to the duplicates and a row_id's first appearance takes 1 back,
+so after each batch the sums cover all rows up to it. Each batch publishes the new totals whole,
+with its number: a batch repeated after a restart finds them there and adds nothing.
 """
 
 from __future__ import annotations
@@ -14,72 +13,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyclean.operators.quality import DEFECT_TYPES, ROW_CHECKS
-from tallyclean.sources.stage import publish, published_versions
+from tallyclean.sources.stage import published_versions, read_stage, save_stage
 
+TOTALS = "quality_totals"
 
-def _save_batch(root: str, name: str):
-    def save(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        publish(spark, f"{root}/{name}", f"batch={batch_id:012d}",
-                lambda folder: out.write.mode("errorifexists").parquet(folder))
-    return save
-
-
-def start_profile(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Start both queries; counts are published under ``root``."""
-    new_keys = raw.where(F.col("row_id").isNotNull()).select("row_id").dropDuplicates(["row_id"])
 
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        _save_batch(root, "checks")(batch.agg(
-            *[F.count_if(pred()).alias(name) for name, (pred, _) in ROW_CHECKS.items()],
-            F.count(F.lit(1)).alias("rows"),
-        ), batch_id)
+def counted_changes(raw: DataFrame) -> DataFrame:
+    """What each arriving row, and each row_id seen for the first time, adds to the ten counts."""
+    flags = [F.when(test(), 1).otherwise(0).alias(name) for name, (test, _) in ROW_CHECKS.items()]
+    rows = raw.select(*flags, F.lit(1).alias("duplicate_rows"))
+    keys = raw.where("row_id is not null").select("row_id").dropDuplicates(["row_id"])
+    return rows.unionByName(keys.select(*[F.lit(0).alias(name) for name in ROW_CHECKS], F.lit(-1).alias("duplicate_rows")))
 
-    def key_batch(batch: DataFrame, batch_id: int) -> None:
-        _save_batch(root, "keys")(batch.agg(F.count(F.lit(1)).alias("new_keys")), batch_id)
-
-    queries = []
-    for name, df, fn in [("checks", raw, count_batch), ("keys", new_keys, key_batch)]:
-        w = df.writeStream.foreachBatch(fn).option("checkpointLocation", f"{checkpoint}/{name}")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        queries.append(w.start())
-    return queries
 
+def start_profile(raw: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the query; the totals are published under ``root``."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in DEFECT_TYPES])
+        if published_versions(spark, root, TOTALS):
+            before = read_stage(spark, root, TOTALS)
+            if before.first().batch_id >= batch_id:
+                return
+            new = new.unionByName(before.drop("batch_id")).agg(*[F.sum(c).alias(c) for c in DEFECT_TYPES])
+        save_stage(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), root, TOTALS)
 
-def _latest(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    out = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("batch="):
-            versions = published_versions(spark, root, name)
-            if versions:
-                out.append(f"{root}/{name}/{versions[-1]}")
-    return out
+    writer = counted_changes(raw).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def current_profile(spark: SparkSession, root: str) -> DataFrame:
     """The ten (defect_type, issue_count, detected) rows over all batches so far."""
-    checks = _latest(spark, f"{root}/checks")
-    keys = _latest(spark, f"{root}/keys")
-    names = list(ROW_CHECKS)
-    if checks:
-        totals = spark.read.parquet(*checks).agg(*[F.sum(n).alias(n) for n in names], F.sum("rows").alias("rows"))
-    else:
-        totals = spark.range(1).select(*[F.lit(0).alias(n) for n in names], F.lit(0).alias("rows"))
-    if keys:
-        distinct = spark.read.parquet(*keys).agg(F.sum("new_keys").alias("distinct_keys"))
+    if published_versions(spark, root, TOTALS):
+        totals = read_stage(spark, root, TOTALS)
     else:
-        distinct = spark.range(1).select(F.lit(0).alias("distinct_keys"))
-    wide = totals.crossJoin(distinct).select(
-        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names],
-        (F.coalesce(F.col("rows"), F.lit(0)) - F.coalesce(F.col("distinct_keys"), F.lit(0))).cast("bigint").alias("duplicate_rows"),
-    )
-    long = wide.unpivot([], DEFECT_TYPES, "defect_type", "issue_count")
-    return long.select("defect_type", F.col("issue_count").cast("bigint").alias("issue_count"),
-                       F.col("issue_count").cast("bigint").alias("detected"))
+        totals = spark.range(1).select(*[F.lit(0).cast("bigint").alias(c) for c in DEFECT_TYPES])
+    return totals.unpivot([], DEFECT_TYPES, "defect_type", "issue_count").select("defect_type", "issue_count", F.col("issue_count").alias("detected"))

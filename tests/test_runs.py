@@ -12,7 +12,7 @@ from tallyclean.operators import clean as C
 from tallyclean.operators import quality as Q
 from tallyclean.operators import reports as A
 from tallyclean.operators.validate import ConstraintViolation
-from tallyclean.plans.merge import merge_feed
+from tallyclean.plans.merge import merge_feed, read_merged
 from tallyclean.plans.run import RunStopped, clean_and_report
 from tallyclean.sources.feed import load_feed
 from tallyclean.sources.stage import published_versions, read_stage
@@ -82,6 +82,41 @@ def test_merge_skips_resent_and_merged_files(spark, data_dir, scratch):
     assert again.count() == merged.count()
 
 
+@pytest.mark.parametrize("bad", [
+    "no record", "x", {"order_date": "2024-02-30"}, {"sales": "9" * 30}, {"quantity": "0"},
+])
+def test_merge_keeps_the_files_before_a_bad_one(spark, scratch, bad):
+    """The records are made up for this test; the middle file cannot be loaded, cleaned or kept."""
+    import datetime as dt
+    from test_io import HEADER, record
+    damaged = record(row_id=bad) if bad == "x" else record(row_id="2", **bad) if isinstance(bad, dict) else bad
+    files = {"b.csv": [record(row_id="1"), record(row_id="5")], "a.csv": [record(row_id="3"), damaged], "c.csv": [record(row_id="4")]}
+    rows = [(name, n, dt.datetime(2024, 1, day), r) for day, (name, records) in enumerate(files.items(), 1) for n, r in enumerate([HEADER, *records], 1)]
+    feed = spark.createDataFrame(rows, "file_name string, record_no long, received_at timestamp_ntz, record string")
+    for _ in range(2):
+        with pytest.raises(ConstraintViolation, match="a.csv"):
+            merge_feed(feed, scratch)
+        assert sorted(r.row_id for r in read_merged(spark, scratch).collect()) == [1, 5]
+    mended = feed.where("file_name <> 'a.csv' or record_no < 3")
+    assert sorted(r.row_id for r in merge_feed(mended, scratch).collect()) == [1, 3, 4, 5]
+
+
+def test_run_stopped_in_a_write_leaves_one_clean_run(spark, feed, scratch, monkeypatch):
+    """The second run fails while it writes a report; after a third, the files are those of one run."""
+    from tallyclean.plans import run
+    def files(out):
+        found = [os.path.relpath(os.path.join(d, f), out) for d, _, names in os.walk(out) for f in names if not f.endswith(".crc")]
+        return sorted("/".join("v" if p.startswith("v=") else p.split("-")[0] for p in f.split("/")) for f in found)
+    clean_and_report(feed, f"{scratch}/once")
+    clean_and_report(feed, f"{scratch}/again")
+    monkeypatch.setitem(run.REPORTS, "top_products", lambda c: c.select(F.raise_error(F.lit("stopped")).alias("x")))
+    with pytest.raises(Exception, match="stopped"):
+        clean_and_report(feed, f"{scratch}/again")
+    monkeypatch.undo()
+    clean_and_report(feed, f"{scratch}/again")
+    assert files(f"{scratch}/again") == files(f"{scratch}/once")
+
+
 def test_merge_stops_at_a_breaking_file(spark, data_dir, scratch):
     import datetime as dt
     from test_io import HEADER, record
@@ -92,7 +127,6 @@ def test_merge_stops_at_a_breaking_file(spark, data_dir, scratch):
         "file_name string, record_no long, received_at timestamp_ntz, record string")
     with pytest.raises(ConstraintViolation):
         merge_feed(first.unionByName(bad), scratch)
-    from tallyclean.plans.merge import read_merged
     merged = read_merged(spark, scratch)
     assert merged.where(F.col("row_id") == 99999999).count() == 0
     assert merged.count() == C.clean(load_feed(first)).count()

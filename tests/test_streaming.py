@@ -30,14 +30,17 @@ def test_stream_clean_equals_batch_and_restarts(spark, data_dir, scratch):
     assert got.subtract(C.clean_rows(batch_raw)).count() == 0
 
 
-def test_stream_profile_equals_batch(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.01"
-    raw = stream_of(spark, root, "order_lines_raw", RAW_SCHEMA)
-    for q in start_profile(raw, f"{scratch}/counts", f"{scratch}/cp"):
-        q.awaitTermination()
-    got = sorted(current_profile(spark, f"{scratch}/counts").collect())
-    want = sorted(Q.profile(spark.read.parquet(f"{root}/order_lines_raw.parquet")).collect())
-    assert got == want
+def test_stream_profile_is_right_after_every_batch(spark, data_dir, scratch):
+    """Files arrive one by one, the last a copy of the first; each restart goes on from the one
+    before, and a restart without new files changes nothing."""
+    rows = spark.read.parquet(f"{data_dir}/odd/order_lines_raw.parquet")
+    parts = [rows.where(F.pmod(F.xxhash64("order_id", "sales"), F.lit(3)) == i) for i in range(3)]
+    for part in [*parts, parts[0], None]:
+        if part is not None:
+            part.coalesce(1).write.mode("append").parquet(f"{scratch}/raw")
+        stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/raw")
+        start_profile(stream, f"{scratch}/counts", f"{scratch}/cp").awaitTermination()
+        assert sorted(current_profile(spark, f"{scratch}/counts").collect()) == sorted(Q.profile(spark.read.parquet(f"{scratch}/raw")).collect())
 
 
 def test_stream_load_equals_batch(spark, data_dir, scratch):
