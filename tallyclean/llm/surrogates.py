@@ -5,11 +5,13 @@ tokens and titled personal names are replaced by made-up values of the same type
 script and (names) gender. The replacement depends only on the key and the value, so one
 value gets one surrogate in every document. Before any text is changed, all distinct values
 are checked together: two values never share a surrogate, and no surrogate is a value that
-occurs in the documents; whoever clashes draws again.
+occurs in the documents; whoever clashes draws again. Personal names are taken apart first:
+each surname and each given name gets one surrogate of its own, however the person is written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -87,28 +89,24 @@ def _same_shape(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), swap), "")
 
 
-def _surname(script: str, digest: Column, attempt: int) -> Column:
-    parts = [_pick(SYLLABLES[script], _number(digest, i)) for i in range(2 + min(attempt, 8))]
-    return F.initcap(F.concat(*parts))
+def _surname(name: Column, key: str, attempt: int) -> Column:
+    """A surname of the same script, longer with every attempt."""
+    digest = _digest(key, F.lit(f"surname {attempt}"), name)
+    written = lambda script: F.initcap(F.concat(*[_pick(SYLLABLES[script], _number(digest, i)) for i in range(2 + min(attempt, 8))]))
+    return F.when(name.rlike(r"\p{IsCyrillic}"), written("cyrillic")).otherwise(written("latin"))
 
 
-def _name(value: Column, key: str, attempt: int) -> Column:
-    """A titled name: the title stays, a given name becomes another of its gender, and a
-    surname gets the same surrogate with and without the given name before it."""
-    words = F.split(value, " ")
-    last, full = F.element_at(words, -1), F.size(words) > 2
-    female = value.rlike(FEMALE_TITLES)
-
-    def written(script: str) -> Column:
-        number = _number(_digest(key, F.lit(f"given {attempt}"), words[1]), 0)
-        given = F.when(female, _pick(GIVEN[script, True], number)).otherwise(_pick(GIVEN[script, False], number))
-        return F.concat_ws(" ", words[0], F.when(full, given), _surname(script, _digest(key, F.lit(f"surname {attempt}"), last), attempt))
-
-    return F.when(last.rlike(r"\p{IsCyrillic}"), written("cyrillic")).otherwise(written("latin"))
+def _given(name: Column, key: str, attempt: int) -> Column:
+    """A given name of the same script and gender for ``name``, which starts with f or m and a
+    space; a double name once single ones clash, and so on."""
+    digest = _digest(key, F.lit(f"given {attempt}"), name)
+    written = lambda script, female: F.array_join(F.array(*[_pick(GIVEN[script, female], _number(digest, i)) for i in range(1 + min(attempt, 8))]), "-")
+    either = lambda script: F.when(name.startswith("f "), written(script, True)).otherwise(written(script, False))
+    return F.concat(F.substring(name, 1, 2), F.when(name.rlike(r"\p{IsCyrillic}"), either("cyrillic")).otherwise(either("latin")))
 
 
 def surrogate(value: Column, key: str, attempt: int = 0) -> Column:
-    """The made-up value that stands for ``value``; each ``attempt`` draws another."""
+    """The made-up value that stands for ``value``, which is no name; each ``attempt`` draws another."""
     digest = _digest(key, F.lit(str(attempt)), value)
     kind = kind_of(value)
     same = _same_shape(value, digest)
@@ -124,11 +122,11 @@ def surrogate(value: Column, key: str, attempt: int = 0) -> Column:
     token = F.array_join(F.transform(F.split(value, ""), lambda c, i: _pick("0123456789abcdef", _number(digest, i) + _number(digest, i + 7))), "")
     return (
         F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "phone", phone).when(kind == "card", F.coalesce(card, same))
-        .when(kind == "iban", iban).when(kind == "token", token).when(kind == "name", _name(value, key, attempt)).otherwise(same)
+        .when(kind == "iban", iban).when(kind == "token", token).otherwise(same)
     )
 
 
-def surrogate_table(values: DataFrame, key: str, most_attempts: int = 40) -> DataFrame:
+def distinct_surrogates(values: DataFrame, key: str, draw: Callable[[Column, str, int], Column], most_attempts: int = 40) -> DataFrame:
     """One distinct surrogate for every distinct value of ``values`` (value).
 
     Values whose surrogate is already given, occurs among the values, or is wanted by
@@ -138,7 +136,7 @@ def surrogate_table(values: DataFrame, key: str, most_attempts: int = 40) -> Dat
     everything = values.distinct().checkpoint()
     waiting, given = everything, []
     for attempt in range(most_attempts):
-        drawn = waiting.withColumn("surrogate", surrogate(F.col("value"), key, attempt)).checkpoint()
+        drawn = waiting.withColumn("surrogate", draw(F.col("value"), key, attempt)).checkpoint()
         taken = reduce(DataFrame.unionByName, [g.select("surrogate") for g in given], everything.select(F.col("value").alias("surrogate")))
         free = drawn.groupBy("surrogate").agg(F.min("value").alias("value")).join(taken, "surrogate", "left_anti").select("value", "surrogate").checkpoint()
         given.append(free)
@@ -148,6 +146,22 @@ def surrogate_table(values: DataFrame, key: str, most_attempts: int = 40) -> Dat
     raise RuntimeError(f"no distinct surrogates left for some values after {most_attempts} attempts")
 
 
+def surrogate_table(values: DataFrame, key: str) -> DataFrame:
+    """A surrogate for every distinct value of ``values`` (value), names part by part: the title
+    stays, so the same person is recognised behind every title and with or without a given name."""
+    is_name = F.coalesce(kind_of(F.col("value")) == "name", F.lit(False))
+    others = distinct_surrogates(values.where(~is_name), key, surrogate)
+    words = F.split("value", " ")
+    given = F.when(F.size(words) > 2, F.concat(F.when(F.col("value").rlike(FEMALE_TITLES), "f ").otherwise("m "), words[1]))
+    names = values.where(is_name).distinct().select("value", words[0].alias("title"), given.alias("given"), F.element_at(words, -1).alias("surname")).checkpoint()
+    if names.isEmpty():
+        return others
+    surnames = distinct_surrogates(names.select(F.col("surname").alias("value")), key, _surname).toDF("surname", "new_surname")
+    givens = distinct_surrogates(names.where("given is not null").select(F.col("given").alias("value")), key, _given).toDF("given", "new_given")
+    written = F.concat_ws(" ", "title", F.substring("new_given", 3, 1 << 20), "new_surname")
+    return others.unionByName(names.join(surnames, "surname").join(givens, "given", "left").select("value", written.alias("surrogate")))
+
+
 def replace_personal_data(docs: DataFrame, key: str = "surrogates", count: str | None = None) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced by surrogates; other columns stay.
 

@@ -102,6 +102,20 @@ def test_surrogates(spark, none):
     assert surrogates.replace_personal_data(none).count() == 0
 
 
+def test_every_surname_has_one_surrogate(spark):
+    """200 surnames, made up for this test, each written with several titles and given names."""
+    parts = ["bra", "cel", "dor", "fin", "gul", "hov", "jan", "kra", "lom", "nev", "osk", "pri", "qua", "rud", "sel"]
+    surnames = [(a + b).capitalize() for a in parts for b in parts][:200]
+    forms = ["Mr {}", "Mr. {}", "Mrs Ann {}", "Ms Ann {}", "Mrs Eve {}", "Mr Tom {}", "Herr {}"]
+    values = spark.createDataFrame([(form.format(s),) for s in surnames for form in forms], "value string")
+    table = {r.value: r.surrogate for r in surrogates.surrogate_table(values, "k").collect()}
+    assert len(table) == len(set(table.values())) == 1400
+    new = {s: {table[form.format(s)].split()[-1] for form in forms} for s in surnames}
+    assert all(len(n) == 1 for n in new.values()) and len(set.union(*new.values())) == 200 and not set.union(*new.values()) & set(surnames)
+    assert all(new.split()[0] == old.split()[0] for old, new in table.items())
+    assert len({(old.split()[1], new.split()[1]) for old, new in table.items() if len(old.split()) > 2}) == 3
+
+
 def test_every_title_in_texts_without_digits(spark):
     """The names are made up for this test."""
     texts = [f"Then {title}{dot} Garcia came." for title in surrogates.TITLES for dot in ("", ".")]
