@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyclean.llm.shared_tables import released
 from tallyclean.llm.word_table import block_words, gathered, packer, read_off, unpack, word_blocks
 
 TOKENS = "doc_id bigint, ids array<int>, decoded string"
@@ -61,7 +62,7 @@ def encode_words(words: DataFrame, definition: str) -> DataFrame:
     parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = gathered(words.select(F.pmod(F.hash("word"), F.lit(parts)).alias("part"), "block", "at", "word"), "part", "word")
     pack = packer("block", "at")
-    return dealt.repartition(parts, "key").mapInArrow(lambda batches: pack(encoded(batches)), "key bigint, piece binary")
+    return dealt.repartition(parts, "key").mapInArrow(lambda batches: released(pack(encoded(batches))), "key bigint, piece binary")
 
 
 def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:

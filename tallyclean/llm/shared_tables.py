@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,16 @@ def short_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
         spark.conf.set(name, str(most_bytes))
 
 
+def released(rows: Iterator) -> Iterator:
+    """Pass a task's ``rows`` on, then give the memory it has freed back to the system: Spark keeps
+    Python workers, with all they hold, for the tasks of later stages."""
+    yield from rows
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
+    if trim:
+        trim(0)
+
+
 def kept(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the session's shared folder and read back, compactly compressed:
     later steps read it again instead of working it out again, also after a lost executor."""

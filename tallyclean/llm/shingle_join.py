@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyclean.llm.byte_hashes import mix, word_hashes
 from tallyclean.llm.components import components
-from tallyclean.llm.shared_tables import short_batches
+from tallyclean.llm.shared_tables import released, short_batches
 from tallyclean.sources.workspace import checkpoint_root
 
 ORDERS = 16
@@ -184,7 +184,7 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pd.DataFrame({"id": batch["doc_id"], "shingles": [shingles(t).tobytes() for t in batch["text"]]})
 
     rows = docs.select("doc_id", "text", slot("doc_id").alias("s")).where("doc_id is not null")
-    return rows.mapInPandas(hashed, "id bigint, shingles binary").join(wanted, "id", "left_semi")
+    return rows.mapInPandas(lambda batches: released(hashed(batches)), "id bigint, shingles binary").join(wanted, "id", "left_semi")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -199,7 +199,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     checkpoint_root(spark)
     short_batches(spark)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sketches = texts.mapInPandas(_sketches, "doc_id bigint, n bigint, whole binary, bits binary, least array<bigint>").checkpoint()
+    sketches = texts.mapInPandas(lambda batches: released(_sketches(batches)), "doc_id bigint, n bigint, whole binary, bits binary, least array<bigint>").checkpoint()
     first = F.min_by(F.struct("bits", "least"), "doc_id")
     classes = sketches.where("n > 0 and doc_id is not null").groupBy("whole", "n").agg(F.min("doc_id").alias("id"), first.alias("s")).select("whole", "n", "id", "s.*").checkpoint()
     keys = classes.select("id", F.posexplode("least").alias("k", "v")).select("id", "k", F.xxhash64("k", "v").alias("key"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyclean.llm import logistic
-from tallyclean.llm.shared_tables import short_batches
+from tallyclean.llm.shared_tables import released, short_batches
 
 _CODES = np.random.default_rng(7).integers(0, 256, (256, 4), dtype=np.uint8)
 #: Letters are lower-cased; digits, punctuation and control characters become blanks.
@@ -150,7 +150,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(shared.value.scores(batch))
+        return released(pd.Series(shared.value.scores(batch)) for batch in batches)
 
     return docs.withColumn(score, scored(F.col(text)))

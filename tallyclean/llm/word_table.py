@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyclean.llm.shared_tables import short_batches
+from tallyclean.llm.shared_tables import released, short_batches
 from tallyclean.sources.workspace import checkpoint_root
 
 BLOCK = "block bigint, kind int, doc_id array<bigint>, n_words array<int>, refs binary, words array<binary>, learned array<bigint>, texts binary, n_bytes array<int>, marks array<int>"
@@ -101,7 +101,7 @@ def word_blocks(docs: DataFrame, lower: bool = False, learn=None, kind=None, mos
     short_batches(spark)
     name = f"word_blocks_{uuid.uuid4().hex}"
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(F.lit(False) if learn is None else learn, F.lit(False)).alias("learn"), (F.lit(0) if kind is None else kind).cast("int").alias("kind"), (F.lit(None) if marks is None else marks).cast("int").alias("mark"))
-    blocks = rows.mapInArrow(lambda batches: _blocks(batches, lower, most_bytes), BLOCK)
+    blocks = rows.mapInArrow(lambda batches: released(_blocks(batches, lower, most_bytes)), BLOCK)
     writer = blocks.write.format("parquet").option("compression", "zstd").option("path", f"{checkpoint_root(spark)}/tallyclean/{name}")
     writer.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name)
     return spark.table(name)
@@ -171,4 +171,4 @@ def read_off(blocks: DataFrame, pieces: DataFrame, reader: Callable[[pa.Table],
                 for docs in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(part)) + 1):
                     yield texts([(row.doc_id[i], refs[ends[i] - row.n_words[i]:ends[i]]) for i in docs])
 
-    return packed.join(found, F.col("packed") == F.col("block"), "left").select("doc_id", "n_words", "refs", "pieces").mapInPandas(read, schema)
+    return packed.join(found, F.col("packed") == F.col("block"), "left").select("doc_id", "n_words", "refs", "pieces").mapInPandas(lambda batches: released(read(batches)), schema)
