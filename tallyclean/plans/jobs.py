@@ -21,9 +21,10 @@ from tallyclean.functions.numbers import parse_discount, parse_quantity
 from tallyclean.functions.numbers import parse_money as parse_money_text
 from tallyclean.functions.text import normalize_id, normalize_label, normalize_postal, strip_spaces
 from tallyclean.operators.change_log import change_log
+from tallyclean.operators.fill import fill_missing
 from tallyclean.operators.render import clean_as_text
 from tallyclean.operators.sales_impact import sales_impact_by_defect as impact_of_defects
-from tallyclean.plans.merge import merge_feed
+from tallyclean.plans.merge import merge_feed, withdraw_file
 from tallyclean.plans.run import RunStopped, clean_and_report
 from tallyclean.schema import CSV_HEADER, FREE_TEXT_COLUMNS, ID_COLUMNS, LABEL_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from tallyclean.sources.clustered import write_clustered
@@ -386,6 +387,14 @@ def monthly_sales_restatement(spark: SparkSession, root: str) -> DataFrame:
     return feed_reports.monthly_restatement(feed_table(spark, root))
 
 
+def fill_missing_values(spark: SparkSession, root: str) -> DataFrame:
+    """The clean rows of all export files, with missing names, states and postal codes filled from
+    rows that agree on them. The clean rows are stored first: filling reads them several times."""
+    out = job_dir(spark, "fill_missing_values", root)
+    save_stage(feed_reports.accepted_rows(feed_table(spark, root)).select(*RAW_COLUMNS), out, "accepted")
+    return fill_missing(read_stage(spark, out, "accepted"))
+
+
 def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
     """Writes the clean table as one CSV file ordered by row_id and reads it back."""
     out = job_dir(spark, "export_clean_csv", root)
@@ -484,6 +493,14 @@ def incremental_feed_merge(spark: SparkSession, root: str) -> DataFrame:
     return merge_feed(feed_table(spark, root), job_dir(spark, "incremental_feed_merge", root))
 
 
+def withdraw_feed_file(spark: SparkSession, root: str) -> DataFrame:
+    """Every export file merged, then the first to arrive taken back out of the clean table."""
+    feed, out = feed_table(spark, root), job_dir(spark, "withdraw_feed_file", root)
+    merged = merge_feed(feed, out)
+    first = feed.agg(F.min(F.struct("received_at", "file_name")).alias("file")).first().file
+    return merged if first is None else withdraw_file(feed, out, first.file_name)
+
+
 # ---- streaming --------------------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
