@@ -52,11 +52,11 @@ def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of each document under a byte model and under word frequencies, both
-    learned from the documents that are not held out."""
+    learned from the documents that are not held out. All languages share one byte model: it
+    needs half the room of one model per language and predicts held-out text about as well."""
     docs = read_table(spark, root, "documents")
     held_out = bucket_of("doc_id", 7) == 2
-    kinds = 8
-    scores = ppm.score_texts(docs, ~held_out, ppm.most_common(docs, "lang", kinds), kinds)
+    scores = ppm.score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyclean.llm.shared_tables import kept
+from tallyclean.llm.shared_tables import kept, released
 from tallyclean.llm.word_table import block_words, gathered, unpack, unpack_refs, word_blocks
 from tallyclean.sources.workspace import checkpoint_root
 
@@ -83,32 +83,46 @@ def _text_groups(data: bytes, lengths: np.ndarray, most_bytes: int) -> Iterator[
         yield places, [data[ends[i] - lengths[i]:ends[i]] for i in places]
 
 
+def _block_runs(row: dict, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs of a block, their counts and their parts, always in the same order: by
+    part, then by the last bytes, as runs with the same ending have similar probabilities and
+    pack well side by side. A run's top byte is the mark of its text."""
+    found, lengths, marks = [], np.array(row["n_bytes"], np.int64), np.array(row["marks"], np.int64)
+    for places, texts in _text_groups(zstandard.decompress(row["texts"]), lengths, 8 << 20):
+        runs = runs_of(texts, order) | np.repeat(marks[places] << 56, lengths[places] + 1)
+        runs.sort()
+        first = np.flatnonzero(np.diff(runs, prepend=-1))
+        found.append((runs[first], np.diff(first, append=len(runs))))
+    runs, n = _summed(*(np.concatenate(f) for f in zip(*found)))
+    part = (((runs >> 8 & _last(SHORT)) * 0x9E3779B1 >> 20) % PARTS).astype(np.int16)
+    by = np.argsort(runs.byteswap().view(np.uint64))
+    by = by[np.argsort(part[by], kind="stable")]
+    return runs[by], n[by], part[by]
+
+
+def _unmarked(runs: np.ndarray) -> np.ndarray:
+    """The runs of a block or part without marks, each once, in the order of ``_block_runs``."""
+    runs = runs & _last(7)
+    return runs[np.flatnonzero(np.diff(runs, prepend=-1))]
+
+
 def count_runs(blocks: DataFrame, order: int) -> DataFrame:
-    """How often each run occurs in every block, packed by part. A run's top byte is the mark of
-    its text: 0, or 1 more than the kind that learns from it. Part -1 holds the last ``SHORT``
-    bytes of the runs to learn from."""
+    """How often each run occurs in every block, packed by part. Marks are 0, or 1 more than the
+    kind that learns from the text. Part -1 holds the last ``SHORT`` bytes of the runs to learn
+    from."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                found, lengths, marks = [], np.array(row["n_bytes"], np.int64), np.array(row["marks"], np.int64)
-                for places, texts in _text_groups(zstandard.decompress(row["texts"]), lengths, 8 << 20):
-                    runs = runs_of(texts, order) | np.repeat(marks[places] << 56, lengths[places] + 1)
-                    runs.sort()
-                    first = np.flatnonzero(np.diff(runs, prepend=-1))
-                    found.append((runs[first], np.diff(first, append=len(runs))))
-                runs, n = _summed(*(np.concatenate(f) for f in zip(*found)))
-                # Runs with the same ending have similar probabilities; side by side they pack well.
-                by = np.argsort(runs.byteswap().view(np.uint64))
-                part = (((runs >> 8 & _last(SHORT)) * 0x9E3779B1 >> 20) % PARTS).astype(np.int16)
-                by = by[np.argsort(part[by], kind="stable")]
-                parts = [(int(part[of[0]]), runs[of], n[of]) for of in np.split(by, np.flatnonzero(np.diff(part[by])) + 1)]
+                runs, n, part = _block_runs(row, order)
+                ends = [0, *np.flatnonzero(np.diff(part)) + 1, len(part)]
+                parts = [(int(part[i]), runs[i:j], n[i:j]) for i, j in zip(ends, ends[1:])]
                 learned = runs >> 56 > 0
                 if learned.any():
                     parts.append((-1, *_summed(runs[learned] & (_last(SHORT) | 0x7F << 56), n[learned])))
                 columns = [[row["block"]] * len(parts), [p for p, _, _ in parts], [_packed(r) for _, r, _ in parts], [_packed(c) for _, _, c in parts]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary(), pa.binary()))], ["block", "part", "runs", "n"])
 
-    return kept(blocks.select("block", "texts", "n_bytes", "marks").mapInArrow(counted, _RUNS), "byte-runs")
+    return kept(blocks.select("block", "texts", "n_bytes", "marks").mapInArrow(lambda batches: released(counted(batches)), _RUNS), "byte-runs")
 
 
 @dataclass
@@ -185,13 +199,14 @@ def short_runs(runs: DataFrame, kinds: list[int], order: int) -> list[ContextCou
 
 
 def score_runs(runs: DataFrame, kinds: list[int], order: int) -> DataFrame:
-    """The runs of every block with their log10 probabilities by each of ``kinds``, packed:
-    block, runs, log10."""
+    """log10 probabilities by each of ``kinds`` for the distinct runs of every block, packed by
+    part: block, part, log10. They are in the order of ``_block_runs``, so the runs themselves
+    need not travel, and are rounded to 16 bits after the first, for the rest hardly packs."""
     shared = runs.sparkSession.sparkContext.broadcast(short_runs(runs, kinds, order))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in batch.column("rows").to_pylist():
+            for part, rows in zip(batch.column("part").to_pylist(), batch.column("rows").to_pylist()):
                 each = [_unpacked(r["runs"], np.int64) for r in rows]
                 marked, n = np.concatenate(each), np.concatenate([_unpacked(r["n"], np.int64) for r in rows])
                 every = marked & _last(7)
@@ -201,12 +216,13 @@ def score_runs(runs: DataFrame, kinds: list[int], order: int) -> DataFrame:
                     own = marked >> 56 == k + 1
                     longer = ContextCounts.of(every[own], n[own], range(SHORT + 1, order + 2), short)
                     values[:, i] = log10_runs(distinct, order, longer, short)
+                values = (values.view(np.uint32) + 64 & 0xFFFFFF80).astype(np.uint32).view(np.float32)
                 answers = [of[np.flatnonzero(np.diff(of, prepend=-1))] for of in np.split(which, np.cumsum([len(e) for e in each])[:-1])]
-                columns = [[r["block"] for r in rows], [_packed(distinct[of]) for of in answers], [_packed(values[of]) for of in answers]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], ["block", "runs", "log10"])
+                columns = [[r["block"] for r in rows], [part] * len(rows), [_packed(values[of]) for of in answers]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary()))], ["block", "part", "log10"])
 
     parts = runs.where("part >= 0").groupBy("part").agg(F.collect_list(F.struct("block", "runs", "n")).alias("rows"))
-    return parts.select("rows").mapInArrow(scored, "block bigint, runs binary, log10 binary")
+    return parts.select("part", "rows").mapInArrow(lambda batches: released(scored(batches)), "block bigint, part int, log10 binary")
 
 
 def score_texts(docs: DataFrame, learn: Column, kind: Column | None = None, kinds: int = 1, order: int = 6) -> DataFrame:
@@ -234,7 +250,7 @@ def score_texts(docs: DataFrame, learn: Column, kind: Column | None = None, kind
 
     answers = gathered(words.select("block", "at", "word").join(counts, "word").select("block", "at", "c"), "block", "at")
     by_word = answers.groupBy(F.col("key").alias("block")).agg(F.collect_list("piece").alias("pieces"))
-    by_run = score_runs(count_runs(blocks, order), learned_kinds, order).groupBy("block").agg(F.collect_list(F.struct("runs", "log10")).alias("runs"))
+    by_run = score_runs(count_runs(blocks, order), learned_kinds, order).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "log10"))).alias("parts"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -243,8 +259,8 @@ def score_texts(docs: DataFrame, learn: Column, kind: Column | None = None, kind
                 c = pa.concat_tables(pieces).sort_by("at")["c"].to_numpy() if pieces else np.zeros(0, np.int64)
                 base, seen = np.log10(c + 1.0), c > 0
                 refs, word_ends = unpack_refs(row.refs), np.cumsum(row.n_words)
-                runs = pd.Index(np.concatenate([_unpacked(r["runs"], np.int64) for r in row.runs]))
-                log10 = np.concatenate([_unpacked(r["log10"], np.float32, len(shares)).reshape(-1, len(shares)) for r in row.runs])
+                runs = pd.Index(_unmarked(_block_runs(row._asdict(), order)[0]))
+                log10 = np.concatenate([_unpacked(r["log10"], np.float32, len(shares)).reshape(-1, len(shares)) for r in row.parts])
                 for places, texts in _text_groups(zstandard.decompress(row.texts), row.n_bytes, 2 << 20):
                     lengths = row.n_bytes[places].astype(np.int64) + 1
                     each = shares + np.add.reduceat(log10[runs.get_indexer(runs_of(texts, order))], np.cumsum(lengths) - lengths, axis=0, dtype=float)
@@ -257,8 +273,8 @@ def score_texts(docs: DataFrame, learn: Column, kind: Column | None = None, kind
                         values.append((row.doc_id[i], n, int(seen[own].sum()) + (texts_learned > 0), base[own].sum() + end_base - n * size, score))
                     yield pd.DataFrame(values, columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    packed = blocks.select("block", "doc_id", "n_words", "refs", "texts", "n_bytes").join(by_word, "block", "left").join(by_run, "block")
-    return packed.drop("block").mapInPandas(read, SCORES).withColumn("train_tokens", F.lit(trained).cast("bigint"))
+    packed = blocks.select("block", "doc_id", "n_words", "refs", "texts", "n_bytes", "marks").join(by_word, "block", "left").join(by_run, "block")
+    return packed.drop("block").mapInPandas(lambda batches: released(read(batches)), SCORES).withColumn("train_tokens", F.lit(trained).cast("bigint"))
 
 
 def most_common(docs: DataFrame, column: str, kinds: int = 8) -> Column:
