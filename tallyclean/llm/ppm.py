@@ -88,7 +88,7 @@ def _block_runs(row: dict, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     part, then by the last bytes, as runs with the same ending have similar probabilities and
     pack well side by side. A run's top byte is the mark of its text."""
     found, lengths, marks = [], np.array(row["n_bytes"], np.int64), np.array(row["marks"], np.int64)
-    for places, texts in _text_groups(zstandard.decompress(row["texts"]), lengths, 8 << 20):
+    for places, texts in _text_groups(zstandard.decompress(row["texts"]), lengths, 2 << 20):
         runs = runs_of(texts, order) | np.repeat(marks[places] << 56, lengths[places] + 1)
         runs.sort()
         first = np.flatnonzero(np.diff(runs, prepend=-1))
@@ -252,26 +252,29 @@ def score_texts(docs: DataFrame, learn: Column, kind: Column | None = None, kind
     by_word = answers.groupBy(F.col("key").alias("block")).agg(F.collect_list("piece").alias("pieces"))
     by_run = score_runs(count_runs(blocks, order), learned_kinds, order).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "log10"))).alias("parts"))
 
+    def scored(row) -> Iterator[pd.DataFrame]:
+        pieces = [] if row.pieces is None else [unpack(p) for p in row.pieces]
+        c = pa.concat_tables(pieces).sort_by("at")["c"].to_numpy() if pieces else np.zeros(0, np.int64)
+        base, seen = np.log10(c + 1.0), c > 0
+        refs, word_ends = unpack_refs(row.refs), np.cumsum(row.n_words)
+        runs = pd.Index(_unmarked(_block_runs(row._asdict(), order)[0]))
+        log10 = np.concatenate([_unpacked(r["log10"], np.float32, len(shares)).reshape(-1, len(shares)) for r in row.parts])
+        for places, texts in _text_groups(zstandard.decompress(row.texts), row.n_bytes, 2 << 20):
+            lengths = row.n_bytes[places].astype(np.int64) + 1
+            each = shares + np.add.reduceat(log10[runs.get_indexer(runs_of(texts, order))], np.cumsum(lengths) - lengths, axis=0, dtype=float)
+            most = each.max(axis=1)
+            mixed = most + np.log10(np.sum(10 ** (each - most[:, None]), axis=1))
+            values = []
+            for i, score in zip(places, mixed):
+                own = refs[word_ends[i] - row.n_words[i]:word_ends[i]]
+                n = len(own) + 1
+                values.append((row.doc_id[i], n, int(seen[own].sum()) + (texts_learned > 0), base[own].sum() + end_base - n * size, score))
+            yield pd.DataFrame(values, columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                pieces = [] if row.pieces is None else [unpack(p) for p in row.pieces]
-                c = pa.concat_tables(pieces).sort_by("at")["c"].to_numpy() if pieces else np.zeros(0, np.int64)
-                base, seen = np.log10(c + 1.0), c > 0
-                refs, word_ends = unpack_refs(row.refs), np.cumsum(row.n_words)
-                runs = pd.Index(_unmarked(_block_runs(row._asdict(), order)[0]))
-                log10 = np.concatenate([_unpacked(r["log10"], np.float32, len(shares)).reshape(-1, len(shares)) for r in row.parts])
-                for places, texts in _text_groups(zstandard.decompress(row.texts), row.n_bytes, 2 << 20):
-                    lengths = row.n_bytes[places].astype(np.int64) + 1
-                    each = shares + np.add.reduceat(log10[runs.get_indexer(runs_of(texts, order))], np.cumsum(lengths) - lengths, axis=0, dtype=float)
-                    most = each.max(axis=1)
-                    mixed = most + np.log10(np.sum(10 ** (each - most[:, None]), axis=1))
-                    values = []
-                    for i, score in zip(places, mixed):
-                        own = refs[word_ends[i] - row.n_words[i]:word_ends[i]]
-                        n = len(own) + 1
-                        values.append((row.doc_id[i], n, int(seen[own].sum()) + (texts_learned > 0), base[own].sum() + end_base - n * size, score))
-                    yield pd.DataFrame(values, columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                yield from scored(row)  # frees one block's runs before the next
 
     packed = blocks.select("block", "doc_id", "n_words", "refs", "texts", "n_bytes", "marks").join(by_word, "block", "left").join(by_run, "block")
     return packed.drop("block").mapInPandas(lambda batches: released(read(batches)), SCORES).withColumn("train_tokens", F.lit(trained).cast("bigint"))
