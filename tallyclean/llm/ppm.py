@@ -70,7 +70,7 @@ def runs_of(texts: list[bytes], order: int) -> np.ndarray:
 
 def _summed(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs in order, and the sum of each one's counts."""
-    by = np.argsort(runs)
+    by = np.argsort(runs, kind="stable")  # fast where sorted runs follow each other
     runs = runs[by]
     first = np.flatnonzero(np.diff(runs, prepend=-1))
     return runs[first], np.add.reduceat(counts[by], first) if len(first) else counts[:0]
@@ -87,13 +87,13 @@ def _block_runs(row: dict, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """The distinct runs of a block, their counts and their parts, always in the same order: by
     part, then by the last bytes, as runs with the same ending have similar probabilities and
     pack well side by side. A run's top byte is the mark of its text."""
-    found, lengths, marks = [], np.array(row["n_bytes"], np.int64), np.array(row["marks"], np.int64)
-    for places, texts in _text_groups(zstandard.decompress(row["texts"]), lengths, 2 << 20):
-        runs = runs_of(texts, order) | np.repeat(marks[places] << 56, lengths[places] + 1)
-        runs.sort()
-        first = np.flatnonzero(np.diff(runs, prepend=-1))
-        found.append((runs[first], np.diff(first, append=len(runs))))
-    runs, n = _summed(*(np.concatenate(f) for f in zip(*found)))
+    lengths, marks = np.array(row["n_bytes"], np.int64), np.array(row["marks"], np.int64)
+    runs, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for places, texts in _text_groups(zstandard.decompress(row["texts"]), lengths, 1 << 20):
+        new = runs_of(texts, order) | np.repeat(marks[places] << 56, lengths[places] + 1)
+        new.sort()
+        first = np.flatnonzero(np.diff(new, prepend=-1))
+        runs, n = _summed(np.concatenate([runs, new[first]]), np.concatenate([n, np.diff(first, append=len(new))]))
     part = (((runs >> 8 & _last(SHORT)) * 0x9E3779B1 >> 20) % PARTS).astype(np.int16)
     by = np.argsort(runs.byteswap().view(np.uint64))
     by = by[np.argsort(part[by], kind="stable")]
@@ -237,7 +237,7 @@ def score_texts(docs: DataFrame, learn: Column, kind: Column | None = None, kind
     """
     checkpoint_root(docs.sparkSession)
     kind = F.lit(0) if kind is None else kind
-    blocks = word_blocks(docs, lower=True, learn=learn, marks=F.when(learn, kind + 1).otherwise(0))
+    blocks = word_blocks(docs, lower=True, learn=learn, marks=F.when(learn, kind + 1).otherwise(0), most_bytes=8 << 20)
     words = block_words(blocks)
     counts = kept(words.groupBy("word").agg(F.sum("learned").alias("c")), "word-counts")
     ends = {r["k"]: r["count"] for r in docs.where(learn).groupBy(kind.alias("k")).count().collect()}
