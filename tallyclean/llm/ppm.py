@@ -237,7 +237,7 @@ def score_texts(docs: DataFrame, learn: Column, kind: Column | None = None, kind
     """
     checkpoint_root(docs.sparkSession)
     kind = F.lit(0) if kind is None else kind
-    blocks = word_blocks(docs, lower=True, learn=learn, marks=F.when(learn, kind + 1).otherwise(0), most_bytes=8 << 20)
+    blocks = word_blocks(docs, lower=True, learn=learn, marks=F.when(learn, kind + 1).otherwise(0), most_bytes=16 << 20)
     words = block_words(blocks)
     counts = kept(words.groupBy("word").agg(F.sum("learned").alias("c")), "word-counts")
     ends = {r["k"]: r["count"] for r in docs.where(learn).groupBy(kind.alias("k")).count().collect()}
