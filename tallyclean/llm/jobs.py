@@ -53,7 +53,7 @@ def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of each document under a byte model and under word frequencies, both
     learned from the documents that are not held out. All languages share one byte model: it
-    needs half the room of one model per language and predicts held-out text about as well."""
+    needs half the room of one model per language, for about 2% more bits on held-out text."""
     docs = read_table(spark, root, "documents")
     held_out = bucket_of("doc_id", 7) == 2
     scores = ppm.score_texts(docs, ~held_out)
