@@ -77,6 +77,17 @@ def test_similar_documents(docs, texts, none):
     assert shingle_join.similar_documents(none).count() == 0
 
 
+def test_similar_documents_keep_less_than_the_texts(spark):
+    """Tables kept between the steps of the join take less room than the texts."""
+    words, root = prose(9, 20000).split(), spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    rows = [(i, " ".join([*words[:i], "changed", *words[i:]])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    size = lambda: sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+    before = size()
+    assert {r.component_id for r in shingle_join.similar_documents(docs).collect()} == {0}
+    assert size() - before < sum(len(text) for _, text in rows)
+
+
 def test_source_mix(spark, docs, none):
     got = mixing.mix_sources(docs).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, mixing.mix_sources(docs).collect()))
