@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
 
 from pyspark.sql import functions as F
 
+from rows import line, raw_df
 from tallyclean.operators import clean as C
 from tallyclean.operators import quality as Q
 from tallyclean.plans import jobs
 from tallyclean.schema import RAW_SCHEMA
 from tallyclean.sources.feed import load_feed
+from tallyclean.sources.workspace import job_dir
 from tallyclean.streaming.clean_stream import start_clean
 from tallyclean.streaming.feed_stream import start_feed_load
 from tallyclean.streaming.profile_stream import current_profile, start_profile
@@ -66,3 +69,12 @@ def test_streams_read_every_part_and_late_files(spark, data_dir, scratch):
         assert jobs.stream_clean_order_lines(spark, scratch).count() == jobs.dedup_by_row_id(spark, scratch).join(
             C.clean(spark.read.parquet(f"{scratch}/order_lines_raw.parquet")).select("row_id"), "row_id").count()
         assert sorted(jobs.stream_quality_profile(spark, scratch).collect()) == sorted(jobs.profile_raw_quality(spark, scratch).collect())
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    """Five small part files take one batch of a stream, not five."""
+    raw_df(spark, [line(i % 7) for i in range(20)]).repartition(5).write.parquet(f"{scratch}/order_lines_raw.parquet")
+    for job in (jobs.stream_quality_profile, jobs.stream_clean_order_lines):
+        job(spark, scratch).collect()
+        commits = job_dir(spark, job.__name__, scratch).removeprefix("file:") + "/checkpoint/commits"
+        assert [f for f in os.listdir(commits) if f.isdigit()] == ["0"]
