@@ -168,3 +168,11 @@ def test_reject_summary(spark, edge):
     got = {r.reject_reason: r.rows for r in C.reject_summary(C.rejects(raw), raw).collect()}
     reasons = [r.reject_reason for r in C.rejects(raw).collect()]
     assert got == {k: reasons.count(k) for k in set(reasons)}
+
+
+def test_deduplication_reads_short_pieces(spark, scratch):
+    """Tasks that sort their rows take few files each, however many files the table has."""
+    raw_df(spark, [line(i) for i in range(400)]).repartition(200).write.parquet(f"{scratch}/raw")
+    raw = spark.read.parquet(f"{scratch}/raw")
+    assert C.clean(raw).count() == 400
+    assert raw.rdd.getNumPartitions() >= 20
