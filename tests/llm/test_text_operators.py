@@ -261,3 +261,14 @@ def test_quality_by_co_training(spark):
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id bigint, quality int")
     got = {r.doc_id: r.score for r in quality.score_quality(docs, labels).select("doc_id", "score").collect()}
     assert np.mean([(got[i] >= 0.5) == (i % 4 > 0) for i in range(200, 400)]) > 0.95 and 0 <= got[900] <= 1
+
+
+def test_near_vectors_reach_tasks_in_short_batches(spark):
+    """A task gets the shards it searches one by one, not all of its partition at once."""
+    session = spark.newSession()
+    rows = session.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0])], "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in vector_neighbours.near_vectors(rows).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
+    large = session.range(0, 6, 1, 1).selectExpr("repeat('x', 5000000) as text")
+    sizes = large.mapInPandas(lambda batches: (b.head(1).assign(n=len(b))[["n"]] for b in batches), "n bigint").collect()
+    assert [r.n for r in sizes] == [1] * 6
