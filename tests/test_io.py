@@ -97,6 +97,29 @@ def test_ordered_single_file(spark, scratch):
     assert ids == list(range(5000))
 
 
+def test_single_file_is_written_and_read_by_many_tasks(spark, scratch, monkeypatch):
+    from tallyclean.sources import files
+    # made-up rows: fields with line breaks, quotes and blank lines, some of them many lines long
+    texts = ["plain", "two\nlines", 'a "quoted"\n\n"word"\n', "\n" * 40 + '"', "carriage\r\nreturn", '"', ""]
+    df = raw_df(spark, [line(i, product_name=texts[i % 7] if i % 3 else "Desk", city=texts[i % 5]) for i in range(700)]).repartition(5)
+    monkeypatch.setattr(files._fill, "__defaults__", (1000,))
+    path = write_csv(df, f"{scratch}/many.csv", header=CSV_HEADER, order_by=["Row ID"], single_file=True)
+    whole = df.toDF(*CSV_HEADER).orderBy("Row ID").coalesce(1)
+    whole.write.options(**files.CSV_WRITE_OPTIONS).option("header", "true").csv(f"{scratch}/one")
+    [part] = [f for f in os.listdir(f"{scratch}/one") if f.startswith("part-")]
+    with open(path, "rb") as a, open(f"{scratch}/one/{part}", "rb") as b:
+        assert a.read() == b.read()
+    assert os.listdir(scratch).count("many.csv") == 1 and not [f for f in os.listdir(scratch) if ".parts-" in f]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 20
+        back = read_csv_file(spark, path)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
 class JoiningFileSystem:
     """A stand-in for a file system that joins files by itself, over the local one."""
 
