@@ -272,3 +272,18 @@ def test_near_vectors_reach_tasks_in_short_batches(spark):
     large = session.range(0, 6, 1, 1).selectExpr("repeat('x', 5000000) as text")
     sizes = large.mapInPandas(lambda batches: (b.head(1).assign(n=len(b))[["n"]] for b in batches), "n bigint").collect()
     assert [r.n for r in sizes] == [1] * 6
+
+
+def test_vectors_that_the_graph_does_not_reach_are_linked():
+    from tallyclean.llm.vector_neighbours import SmallWorld, audited_links
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(640, 16))
+    graph = SmallWorld.of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    group = np.setdiff1d(np.arange(640), graph.layers[0][0])[:40]
+    vectors[group] = vectors[group[0]] + rng.normal(size=(40, 16)) / 50
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph.vectors = vectors.astype(np.float32)
+    links = graph.layers[-1][1]
+    links[np.isin(links, group)] = -1  # no way leads to the group
+    q, v = audited_links(graph, vectors, vectors[group], 0.9, 0.99)
+    assert sorted(zip(q, v)) == sorted(zip(*np.nonzero(vectors[group] @ vectors.T >= 0.9)))
