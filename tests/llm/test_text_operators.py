@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyclean.llm import bpe, fingerprints, mixing, passages, ppm, quality, shingle_join, surrogates, toxicity, vector_neighbours
 from tallyclean.llm.components import components
+from tallyclean.llm.word_table import block_words, unpack, word_blocks
 
 DOCS = "doc_id bigint, text string, source string, lang string, word string"
 
@@ -193,6 +194,19 @@ def test_tokens_equal_the_tokenizer(docs, texts, none):
     assert bpe.encode_and_decode(none, definition).count() == 0
 
 
+def test_encoding_with_few_remembered_words(docs):
+    """Words that a task has forgotten get the same ids again."""
+    definition = bpe.read_definition(os.environ["TOKENIZER_DIR"])
+    words = block_words(word_blocks(docs))
+
+    def ids(**bound):
+        pieces = bpe.encode_words(words, definition, **bound).collect()
+        return sorted((r["block"], r["at"], r["ids"]) for p in pieces for r in unpack(bytes(p.piece)).to_pylist())
+
+    few = ids(most_known=3)
+    assert len(few) == words.count() and few == ids()
+
+
 def test_byte_model_is_a_distribution():
     runs, counts = np.unique(ppm.runs_of([b"ab abc b", b"b abcab"], 4), return_counts=True)
     short = ppm.ContextCounts.of(runs, counts, range(1, 4))
