@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -71,6 +72,32 @@ def test_passages_with_many_contexts(spark, monkeypatch):
     assert len(got) == 6 and all(r.n_removed >= 450 and r.n_spans == 1 for r in got)
 
 
+def test_many_contexts_by_brute_force(spark, monkeypatch):
+    """Near copies, changed in different places, whose anchors all have too many contexts."""
+    monkeypatch.setattr(passages, "_MOST_CONTEXTS", 2)
+    base, rng = prose(9, 150), random.Random(9)
+    rows = [(i, base[:at] + rng.choice("#%") + base[at + 1:]) for i, at in enumerate(rng.randrange(len(base)) for _ in range(24))]
+    rows += [(i, "xy" * 300 + str(i)) for i in range(24, 30)]
+    seen = Counter(t.encode()[s:s + 400] for _, t in rows for s in range(len(t.encode()) - 399))
+    got = {r.doc_id: r for r in passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    for i, text in rows:
+        d = text.encode()
+        gone = np.zeros(len(d), bool)
+        for s in range(len(d) - 399):
+            if seen[d[s:s + 400]] > 1:
+                gone[s:s + 400] = True
+        assert bytes(got[i].kept) == bytes(b for b, g in zip(d, gone) if not g), i
+
+
+def test_a_context_makes_few_stretches():
+    """A context of 201 passages is cut into two stretches, not into its passages."""
+    text = prose(10, 100).encode()
+    core, _, first, last = (x[0] for x in passages.anchored_passages(text))
+    context = text[first:last + passages.LEAST]
+    cut = passages._stretches(int(core.view(np.int64)), context, 128)
+    assert len(cut) <= 2 and (cut[-1][2], cut[0][3]) == (0, last - first)
+
+
 def test_similar_documents(docs, texts, none):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_documents(docs).collect()}
     assert {i: c for i, (_, c) in got.items()} == {i: 1 if i in (1, 2, 3) else i for i in texts}
