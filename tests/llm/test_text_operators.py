@@ -243,6 +243,14 @@ def test_byte_model_is_a_distribution():
         assert np.sum(10.0 ** np.array(each)) == pytest.approx(1, abs=1e-9)
 
 
+def test_places_of_numbers():
+    known = np.random.default_rng(3).permutation(np.unique(np.random.default_rng(2).integers(0, 1 << 56, 5000)))
+    places = ppm.Places(known)
+    assert len(places.tables) > 1  # some numbers share a slot
+    wanted = np.random.default_rng(4).integers(0, len(known), 20_000)
+    assert np.array_equal(places.of(known[wanted]), wanted)
+
+
 def ppm_by_hand(text: bytes, training: list[bytes], order: int) -> float:
     """log10 probability of a text, with the followers of every context in plain dictionaries."""
     follow: dict[bytes, dict[int, int]] = {}
